@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from heatcast.plans import consumption_jobs as cj
 from heatcast.plans import forecast_jobs as fj
+from heatcast.plans import ingestion_jobs as ij
+from heatcast.plans import streaming_jobs as sj
 from heatcast.plans import weather_jobs as wj
 
 CLEAN = ("annee int, code_departement string, part_thermosensible double, "
@@ -96,4 +98,35 @@ JOBS = {
                                   "annee int, code_departement string, mois int, conso_thermo double, "
                                   "conso_non_thermo double, total double"),
     "department_drilldown": (fj.department_drilldown, "mois int, Type string, MWh double"),
+    "payload_validation": (ij.payload_validation, "fetch_id bigint, departement string, code_insee string, "
+                                                  "annee int, valid boolean, reason string"),
+    "daily_weather_rows": (ij.daily_weather_rows, "departement string, code_insee string, date date, "
+                                                  "temperature double, ensoleillement double"),
+    "station_monthly_weather": (ij.station_monthly_weather, "departement string, code_insee string, date date, "
+                                                            "temperature double, ensoleillement double"),
+    "department_monthly_weather": (ij.department_monthly_weather,
+                                   "date date, departement string, temperature double, ensoleillement double"),
+    "missing_departments": (ij.missing_departments, "departement string"),
+    "departments_without_station": (ij.departments_without_station, "departement string, cause string"),
+    "communes_flat": (ij.communes_flat, "departement string, pos bigint, code_insee string, nom string, "
+                                        "population bigint, lon double, lat double"),
+    "station_selection": (ij.station_selection,
+                          "departement string, code_insee string, nom string, lat double, lon double"),
+    "weather_fetch_requests": (ij.weather_fetch_requests,
+                               "departement string, code_insee string, latitude double, longitude double, "
+                               "start_date string, end_date string, daily string, timezone string"),
+    "fetch_outcome_report": (ij.fetch_outcome_report,
+                             "departement string, code_insee string, annee int, attempts bigint, "
+                             "valid_responses bigint, ok boolean, first_valid_at timestamp, "
+                             "last_valid_at timestamp, last_error string"),
+    "landing_distinct_counts_approx": (ij.landing_distinct_counts_approx, "colonne string, estimation double"),
+    "monthly_files_export": (ij.monthly_files_export,
+                             "ym string, date string, departement string, code_insee string, "
+                             "temperature string, ensoleillement string"),
+    "distinct_values": (ij.distinct_values, "colonne string, valeur string"),
+    "distinct_count": (ij.distinct_count, "colonne string, nb_distinct bigint"),
+    "profile_columns": (ij.profile_columns, "colonne string, nb_lignes bigint, nb_colonnes int, non_nuls bigint"),
+    "payload_reject_stream": (sj.payload_reject_stream, "departement string, reason string, rejets bigint"),
+    "weather_payload_stream": (sj.weather_payload_stream, "departement string, code_insee string, date date, "
+                                                          "temperature double, ensoleillement double"),
 }
