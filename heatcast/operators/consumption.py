@@ -20,12 +20,13 @@ def typed_consumption(raw: DataFrame, mapping: dict[str, str] | None = None) ->
     mapping = mapping or CLEAN_FROM_RAW
     cols = []
     for field in CLEAN_SCHEMA.fields:
-        source = F.col(f"`{mapping[field.name]}`")
+        source = f"`{mapping[field.name]}`"
         if field.name == "code_departement":
-            cols.append(pad_code(source).alias(field.name))
+            cols.append(f"CASE WHEN length({source}) < 2 THEN lpad({source}, 2, '0') "
+                        f"ELSE CAST({source} AS STRING) END AS {field.name}")
         else:
-            cols.append(source.try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+            cols.append(f"try_cast({source} AS {field.dataType.simpleString()}) AS {field.name}")
+    return raw.selectExpr(*cols)
 
 
 def clean_consumption(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def regression_grid(joined: DataFrame, year: int) -> DataFrame:
     ys = F.array(*[F.struct(F.lit(m).alias("y_name"), F.col(m).alias("y")) for m in CONSUMPTION_MEASURES])
     one = joined.filter(F.col("annee") == year)
     long = one.select(F.inline(xs), "*").select("x_name", "x", F.inline(ys))
-    pairs = (long.groupBy("x_name", "y_name").agg(*fit_aggregates(F.col("y"), F.col("x"), "f")))
+    pairs = long.groupBy("x_name", "y_name").agg(*fit_aggregates("y", "x", "f"))
     cols = finish_fit("f", 2, ("slope", "intercept", "r2", "n"))
     grid = joined.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in WEATHER_MEASURES])).alias("x_name"),
@@ -53,7 +53,7 @@ def fitted_points(joined: DataFrame, year: int, x: str, y: str) -> DataFrame:
     """
     pts = (joined.filter((F.col("annee") == year) & F.col(x).isNotNull() & F.col(y).isNotNull())
            .select("code_departement", F.col(x).alias("x"), F.col(y).alias("y")))
-    fit = pts.agg(*fit_aggregates(F.col("y"), F.col("x"), "f")).select(
+    fit = pts.agg(*fit_aggregates("y", "x", "f")).select(
         *finish_fit("f", 2, ("slope", "intercept", "r2", "n")))
     slope = fit.select("slope").scalar()
     intercept = fit.select("intercept").scalar()

@@ -129,8 +129,9 @@ def normals_by_department(normals: DataFrame) -> DataFrame:
 
 def settings_array(settings: list[tuple[int, float]]) -> Column:
     """Forecast settings as an array literal of (annee, decalage) structs."""
-    return F.array(*[F.struct(F.lit(int(y)).alias("annee"), F.lit(float(o)).alias("decalage"))
-                     for y, o in settings])
+    items = ", ".join(f"named_struct('annee', {int(y)}, 'decalage', CAST({float(o)!r} AS DOUBLE))"
+                      for y, o in settings)
+    return F.expr(f"array({items})")
 
 
 def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame,
@@ -146,15 +147,11 @@ def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame
                               thresholds, "code_departement")
     complete = per_dep.filter(F.size("mois_normaux") == 12)
     expanded = complete.select("*", F.inline(settings_array(settings)))
-    y = F.col("annee").cast("double")
-    sens = sensitivity(y)
-    base = base_load(y)
-
-    def add_month(acc, m):
-        days = days_in_month(F.col("annee"), m["mois"])
-        return acc + (heating(sens, F.col("seuil"), m["normal"], F.col("decalage"), days) + base)
-
-    total = F.aggregate("mois_normaux", F.lit(0.0), add_month)
+    total = F.expr("""aggregate(mois_normaux, 0.0D, (acc, m) -> acc + (
+        greatest(0.0D, a_slope_thermosensibility * annee + b_intercept_thermosensibility)
+          * (coalesce(greatest(0.0D, seuil - (m.normal + decalage)), 0.0D)
+             * day(last_day(make_date(annee, m.mois, 1)))) / 1000.0D
+        + (a_slope_non_thermosensible * annee + b_intercept_non_thermosensible) / 12.0D))""")
     return expanded.select("code_departement", F.col("annee").cast("int"), F.col("decalage").cast("double"),
                            round_half_even(total, 0).alias("conso_totale_MWh"))
 

@@ -29,19 +29,18 @@ KEYS = ["fetch_id", "departement", "code_insee", "annee", "fetched_at"]
 DAILY_DECIMAL = "decimal(18,6)"
 
 
-def reject_reason(body: Column | None = None) -> Column:
+def reject_reason(body: str = "body") -> Column:
     """First reason an answer is unusable, or null when it is usable."""
-    body = F.col("body") if body is None else body
-    daily = body.getField("daily")
-    temps = daily.getField("temperature_2m_mean")
-    times = daily.getField("time")
-    sun = daily.getField("sunshine_duration")
-    return (F.when(body.isNull(), F.lit("no_body"))
-            .when(daily.isNull(), F.lit("no_daily"))
-            .when(temps.isNull() | (F.size(temps) == 0), F.lit("no_temperature"))
-            .when(F.array_max(temps).isNull(), F.lit("all_null_temperature"))
-            .when(times.isNull() | sun.isNull() | (F.size(times) != F.size(temps))
-                  | (F.size(sun) != F.size(temps)), F.lit("unequal_lengths")))
+    d = f"{body}.daily"
+    return F.expr(f"""CASE
+        WHEN {body} IS NULL THEN 'no_body'
+        WHEN {d} IS NULL THEN 'no_daily'
+        WHEN {d}.temperature_2m_mean IS NULL OR size({d}.temperature_2m_mean) = 0 THEN 'no_temperature'
+        WHEN array_max({d}.temperature_2m_mean) IS NULL THEN 'all_null_temperature'
+        WHEN {d}.time IS NULL OR {d}.sunshine_duration IS NULL
+             OR size({d}.time) != size({d}.temperature_2m_mean)
+             OR size({d}.sunshine_duration) != size({d}.temperature_2m_mean) THEN 'unequal_lengths'
+    END""")
 
 
 def validation_report(responses: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def department_trends(clean: DataFrame, measures=TREND_MEASURES, min_points: int
     pairs = F.array(*[F.struct(F.lit(m).alias("mesure"), F.col(m).alias("y")) for m in measures])
     long = clean.select("code_departement", F.col("annee").cast("double").alias("x"),
                         F.inline(pairs))
-    fits = long.groupBy("code_departement", "mesure").agg(*fit_aggregates(F.col("y"), F.col("x"), "f"))
+    fits = long.groupBy("code_departement", "mesure").agg(*fit_aggregates("y", "x", "f"))
     return (fits.filter(fit_ok("f", min_points))
             .select("code_departement", "mesure",
                     *finish_fit("f", min_points, ("a_slope", "b_intercept", "r2", "n"))))
@@ -31,10 +31,9 @@ def department_trends(clean: DataFrame, measures=TREND_MEASURES, min_points: int
 
 def fit_models(clean: DataFrame, min_points: int = 2) -> DataFrame:
     """Wide models: departments with both a sensitivity and a base-load fit."""
-    x = F.col("annee").cast("double")
     aggs = []
     for measure, suffix in MODEL_SUFFIX.items():
-        aggs += fit_aggregates(F.col(measure), x, suffix)
+        aggs += fit_aggregates(measure, "CAST(annee AS DOUBLE)", suffix)
     fits = clean.groupBy("code_departement").agg(*aggs)
     cols = ["code_departement"]
     for suffix in MODEL_SUFFIX.values():

@@ -104,5 +104,42 @@ WEATHER_SCHEMA = T.StructType([
 
 WEATHER_COLUMNS = ["date", "departement", "code_insee", "temperature", "ensoleillement", "ym"]
 
+COMMUNES_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("nom", T.StringType()),
+    T.StructField("departement", T.StringType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("population", T.LongType()),
+    T.StructField("centre", T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("coordinates", T.ArrayType(T.DoubleType())),
+    ])),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+# The landed export keeps every field as text, in the export's order.
+CONSUMPTION_RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EXPORT_HEADERS.values()])
+
+DEPARTMENTS_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("nom", T.StringType()),
+    T.StructField("geometry", T.StringType()),
+])
+
+THRESHOLDS_SCHEMA = T.StructType([
+    T.StructField("departement", T.StringType()),
+    T.StructField("seuil", T.DoubleType()),
+])
+
+# Declared schema of each landed table, by table name.
+LANDED_SCHEMAS = {
+    "communes": COMMUNES_SCHEMA,
+    "meteo_reponses": RESPONSE_SCHEMA,
+    "meteo_mensuelle": WEATHER_SCHEMA,
+    "conso_departements": CONSUMPTION_RAW_SCHEMA,
+    "departements": DEPARTMENTS_SCHEMA,
+    "seuils_chauffage": THRESHOLDS_SCHEMA,
+}
+
 # Heating threshold used for a department the threshold table does not list.
 DEFAULT_THRESHOLD = 16.0

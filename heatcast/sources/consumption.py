@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from heatcast.schemas import EXPORT_HEADERS
-from heatcast.session import table_path
+from heatcast.sources.tables import read_table
 
 
 def read_consumption_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -25,4 +25,4 @@ def read_consumption_export(spark: SparkSession, path: str, sep: str = ";") -> D
 
 def read_landed_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed export table (every field as text)."""
-    return spark.read.parquet(table_path(data_dir, "conso_departements"))
+    return read_table(spark, data_dir, "conso_departements")

@@ -42,47 +42,39 @@ def reject_counts(stream: DataFrame) -> DataFrame:
     return rejects.groupBy("departement", "reason").agg(F.count("*").alias("rejets"))
 
 
-def _month_start(day: Column) -> Column:
-    return F.trunc(day.try_cast("date"), "month")
-
-
-def monthly_means(time: Column, temps: Column, sun: Column) -> Column:
-    """Per-answer monthly means from the daily arrays, as an array of structs.
+MONTHLY_MEANS_SQL = f"""transform(
+    filter(array_distinct(transform(d, x -> trunc(try_cast(x AS DATE), 'MM'))), m -> m IS NOT NULL),
+    m -> aggregate(
+        filter(arrays_zip(d, t, s), x -> trunc(try_cast(x.d AS DATE), 'MM') = m),
+        named_struct('ts', CAST(0 AS {SUM_TYPE}), 'tn', 0L, 'ss', CAST(0 AS {SUM_TYPE}), 'sn', 0L),
+        (acc, x) -> named_struct(
+            'ts', CAST(acc.ts + coalesce(try_cast(x.t AS {DAILY_DECIMAL}), 0) AS {SUM_TYPE}),
+            'tn', acc.tn + IF(try_cast(x.t AS {DAILY_DECIMAL}) IS NULL, 0L, 1L),
+            'ss', CAST(acc.ss + coalesce(try_cast(x.s AS {DAILY_DECIMAL}), 0) AS {SUM_TYPE}),
+            'sn', acc.sn + IF(try_cast(x.s AS {DAILY_DECIMAL}) IS NULL, 0L, 1L)),
+        acc -> named_struct(
+            'date', m,
+            'temperature', CAST(bround(IF(acc.tn > 0, acc.ts / acc.tn, NULL), 2) AS DOUBLE),
+            'ensoleillement', CAST(bround(IF(acc.sn > 0, acc.ss / acc.sn, NULL), 2) AS DOUBLE))))"""
+
+
+def monthly_means() -> Column:
+    """Per-answer monthly means from daily arrays ``d`` (ISO days), ``t`` and ``s``.
 
     Works inside one row (no shuffle), with exact decimal sums as in the
     batch computation so both give the same rounded values.
     """
-    days = F.arrays_zip(time.alias("d"), temps.alias("t"), sun.alias("s"))
-    months = F.filter(F.array_distinct(F.transform(time, _month_start)), lambda m: m.isNotNull())
-    zero = F.lit(0).cast(SUM_TYPE)
-    init = F.struct(zero.alias("ts"), F.lit(0).cast("bigint").alias("tn"),
-                    zero.alias("ss"), F.lit(0).cast("bigint").alias("sn"))
-
-    def add(acc, x):
-        t = x["t"].try_cast(DAILY_DECIMAL)
-        s = x["s"].try_cast(DAILY_DECIMAL)
-        return F.struct((acc["ts"] + F.coalesce(t, zero)).cast(SUM_TYPE).alias("ts"),
-                        (acc["tn"] + F.when(t.isNotNull(), 1).otherwise(0)).cast("bigint").alias("tn"),
-                        (acc["ss"] + F.coalesce(s, zero)).cast(SUM_TYPE).alias("ss"),
-                        (acc["sn"] + F.when(s.isNotNull(), 1).otherwise(0)).cast("bigint").alias("sn"))
-
-    def one_month(m):
-        acc = F.aggregate(F.filter(days, lambda x: _month_start(x["d"]) == m), init, add)
-        mean_t = F.when(acc["tn"] > 0, acc["ts"] / acc["tn"])
-        mean_s = F.when(acc["sn"] > 0, acc["ss"] / acc["sn"])
-        return F.struct(m.alias("date"), F.bround(mean_t, 2).cast("double").alias("temperature"),
-                        F.bround(mean_s, 2).cast("double").alias("ensoleillement"))
-
-    return F.transform(months, one_month)
+    return F.expr(MONTHLY_MEANS_SQL)
 
 
 def station_monthly_state(stream: DataFrame) -> DataFrame:
     """Per (code_insee, annee): the latest usable answer's monthly means."""
-    daily = F.col("body.daily")
     usable = (stream.filter(reject_reason().isNull())
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
-                      monthly_means(daily.getField("time"), daily.getField("temperature_2m_mean"),
-                                    daily.getField("sunshine_duration")).alias("mois")))
+                      F.col("body.daily.time").alias("d"), F.col("body.daily.temperature_2m_mean").alias("t"),
+                      F.col("body.daily.sunshine_duration").alias("s"))
+              .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
+                      monthly_means().alias("mois")))
     return (usable.groupBy("code_insee", "annee")
             .agg(F.max_by(F.struct("departement", "mois"), F.struct("fetched_at", "fetch_id")).alias("r"))
             .select("code_insee", "annee", F.col("r.departement").alias("departement"),
