@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan produced fewer partitions.
+
+    A landed file written as one row group is read by one task, and the
+    daily arrays would then expand in that task alone.  Scans that already
+    have at least as many partitions as cores are returned unchanged, so
+    large inputs get no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

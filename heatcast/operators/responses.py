@@ -7,10 +7,10 @@ of one length.  Per station and year only the usable answer fetched last
 counts (ties go to the larger ``fetch_id``); rows landed twice are copies of
 one attempt and count once.
 
-Monthly means are computed in exact decimal arithmetic and rounded half to
-even at 2 decimals, so a mean that falls exactly half-way (which happens:
-temperatures have one decimal) rounds the same on every engine and
-partitioning.
+Monthly means are exact: daily values are summed as whole micro-units
+(BIGINT), the mean is taken in decimal and rounded half to even at 2
+decimals, so a mean that falls exactly half-way (which happens: temperatures
+have one decimal) rounds the same on every engine and partitioning.
 
 Scale: the daily arrays are the bulk of the table.  Monthly means explode
 each answer's days and aggregate them per answer and month; the partial
@@ -23,10 +23,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from heatcast.operators.partitioning import spread
+
 REASONS = ["no_body", "no_daily", "no_temperature", "all_null_temperature", "unequal_lengths"]
 KEYS = ["fetch_id", "departement", "code_insee", "annee", "fetched_at"]
-# Exact type for daily values: up to 12 integer digits and 6 decimals.
-DAILY_DECIMAL = "decimal(18,6)"
+# Daily values are summed as micro-units; NaN and infinities count as missing.
+MICRO = "1000000D"
+
+
+def micro_units(value: str) -> str:
+    """SQL for a daily value as a whole number of millionths (exact for up to 6 decimals)."""
+    return f"try_cast(rint({value} * {MICRO}) AS BIGINT)"
+
+
+def mean_from_micro(total: str, count: str) -> str:
+    """SQL for the exact mean of micro-unit sums, rounded half to even at 2 decimals, as DOUBLE."""
+    return (f"CASE WHEN {count} > 0 THEN CAST(bround(CAST({total} AS DECIMAL(20,0)) / {count}, -4) "
+            f"AS DOUBLE) / {MICRO} END")
 
 
 def reject_reason(body: str = "body") -> Column:
@@ -60,11 +73,11 @@ def rejected(responses: DataFrame) -> DataFrame:
 def usable(responses: DataFrame) -> DataFrame:
     """Usable answers with their daily arrays as top-level columns."""
     daily = F.col("body.daily")
-    return (responses.filter(reject_reason().isNull())
-            .select(*KEYS,
-                    daily.getField("time").alias("time"),
-                    daily.getField("temperature_2m_mean").alias("temperature"),
-                    daily.getField("sunshine_duration").alias("ensoleillement")))
+    return spread(responses.filter(reject_reason().isNull())
+                  .select(*KEYS,
+                          daily.getField("time").alias("time"),
+                          daily.getField("temperature_2m_mean").alias("temperature"),
+                          daily.getField("sunshine_duration").alias("ensoleillement")))
 
 
 def _latest_first() -> Column:
@@ -90,23 +103,18 @@ def counted_daily(responses: DataFrame) -> DataFrame:
 
 
 def _answer_months(answers: DataFrame) -> DataFrame:
-    """Exact monthly sums and counts per answer and month (before picking)."""
+    """Exact monthly micro-unit sums and counts per answer and month (before picking)."""
     days = answers.select(*KEYS, F.inline(F.arrays_zip(F.col("time").alias("jour"),
                                                        F.col("temperature").alias("t"),
                                                        F.col("ensoleillement").alias("s"))))
-    days = days.select(*KEYS, F.trunc(F.col("jour").try_cast("date"), "month").alias("date"),
-                       F.col("t").try_cast(DAILY_DECIMAL).alias("t"),
-                       F.col("s").try_cast(DAILY_DECIMAL).alias("s"))
+    days = days.selectExpr(*KEYS, "trunc(try_cast(jour AS DATE), 'MM') AS date",
+                           f"{micro_units('t')} AS t", f"{micro_units('s')} AS s")
     return (days.filter(F.col("date").isNotNull())
             .groupBy(*KEYS, "date")
             .agg(F.sum("t").alias("t_sum"), F.count("t").alias("t_n"),
                  F.sum("s").alias("s_sum"), F.count("s").alias("s_n")))
 
 
-def _exact_mean(total: str, n: str) -> Column:
-    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
-
-
 def station_monthly(responses: DataFrame, keep_exact: bool = False) -> DataFrame:
     """Monthly mean temperature and sunshine per station from its counted answer.
 
@@ -119,14 +127,13 @@ def station_monthly(responses: DataFrame, keep_exact: bool = False) -> DataFrame
     w = Window.partitionBy("code_insee", "annee")
     counted = (months.withColumn("_latest", F.max(_latest_first()).over(w))
                .filter(_latest_first() == F.col("_latest")))
-    t = _exact_mean("t_sum", "t_n")
-    s = _exact_mean("s_sum", "s_n")
     cols = ["departement", "code_insee", "annee", "date",
-            F.bround(t, 2).cast("double").alias("temperature"),
-            F.bround(s, 2).cast("double").alias("ensoleillement")]
+            f"{mean_from_micro('t_sum', 't_n')} AS temperature",
+            f"{mean_from_micro('s_sum', 's_n')} AS ensoleillement"]
     if keep_exact:
-        cols += [t.alias("temperature_exacte"), s.alias("ensoleillement_exact")]
-    return counted.select(*cols)
+        cols += ["CASE WHEN t_n > 0 THEN CAST(t_sum AS DOUBLE) / t_n END AS temperature_exacte",
+                 "CASE WHEN s_n > 0 THEN CAST(s_sum AS DOUBLE) / s_n END AS ensoleillement_exact"]
+    return counted.selectExpr(*cols)
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from heatcast.operators.profile import distinct_counts, distinct_values as _dist
 from heatcast.session import run_dir
 from heatcast.sinks import replace_table, write_csv
 from heatcast.sources.consumption import read_landed_consumption
-from heatcast.sources.tables import read_table
+from heatcast.sources.tables import read_responses, read_table
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "meteo_reponses")
+    return read_responses(spark, data_dir)
 
 
 def communes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from heatcast.operators.responses import DAILY_DECIMAL, reject_reason
+from heatcast.operators.responses import mean_from_micro, micro_units, reject_reason
 from heatcast.schemas import RESPONSE_SCHEMA
 from heatcast.streaming.changelog import batch_writer, latest_rows
 
-SUM_TYPE = "decimal(28,6)"
 MONTHLY_SCHEMA = ("code_insee string, annee int, departement string, date date, "
                   "temperature double, ensoleillement double")
 
@@ -42,27 +41,32 @@ def reject_counts(stream: DataFrame) -> DataFrame:
     return rejects.groupBy("departement", "reason").agg(F.count("*").alias("rejets"))
 
 
+# Each day once: its month and its values as micro-units.
+DAYS_SQL = f"""transform(arrays_zip(d, t, s), x -> named_struct(
+    'm', trunc(try_cast(x.d AS DATE), 'MM'),
+    't', {micro_units('x.t')},
+    's', {micro_units('x.s')}))"""
+
+# Then per month present: exact sums and counts, and the rounded means.
 MONTHLY_MEANS_SQL = f"""transform(
-    filter(array_distinct(transform(d, x -> trunc(try_cast(x AS DATE), 'MM'))), m -> m IS NOT NULL),
+    filter(array_distinct(transform(j, x -> x.m)), m -> m IS NOT NULL),
     m -> aggregate(
-        filter(arrays_zip(d, t, s), x -> trunc(try_cast(x.d AS DATE), 'MM') = m),
-        named_struct('ts', CAST(0 AS {SUM_TYPE}), 'tn', 0L, 'ss', CAST(0 AS {SUM_TYPE}), 'sn', 0L),
+        filter(j, x -> x.m = m),
+        named_struct('ts', 0L, 'tn', 0L, 'ss', 0L, 'sn', 0L),
         (acc, x) -> named_struct(
-            'ts', CAST(acc.ts + coalesce(try_cast(x.t AS {DAILY_DECIMAL}), 0) AS {SUM_TYPE}),
-            'tn', acc.tn + IF(try_cast(x.t AS {DAILY_DECIMAL}) IS NULL, 0L, 1L),
-            'ss', CAST(acc.ss + coalesce(try_cast(x.s AS {DAILY_DECIMAL}), 0) AS {SUM_TYPE}),
-            'sn', acc.sn + IF(try_cast(x.s AS {DAILY_DECIMAL}) IS NULL, 0L, 1L)),
+            'ts', acc.ts + coalesce(x.t, 0L), 'tn', acc.tn + IF(x.t IS NULL, 0L, 1L),
+            'ss', acc.ss + coalesce(x.s, 0L), 'sn', acc.sn + IF(x.s IS NULL, 0L, 1L)),
         acc -> named_struct(
             'date', m,
-            'temperature', CAST(bround(IF(acc.tn > 0, acc.ts / acc.tn, NULL), 2) AS DOUBLE),
-            'ensoleillement', CAST(bround(IF(acc.sn > 0, acc.ss / acc.sn, NULL), 2) AS DOUBLE))))"""
+            'temperature', {mean_from_micro('acc.ts', 'acc.tn')},
+            'ensoleillement', {mean_from_micro('acc.ss', 'acc.sn')})))"""
 
 
-def monthly_means() -> Column:
-    """Per-answer monthly means from daily arrays ``d`` (ISO days), ``t`` and ``s``.
+def monthly_means(days: Column) -> Column:
+    """Per-answer monthly means from the ``j`` array of days (see ``DAYS_SQL``).
 
-    Works inside one row (no shuffle), with exact decimal sums as in the
-    batch computation so both give the same rounded values.
+    Works inside one row (no shuffle), with the same exact sums and rounding
+    as the batch computation, so both give the same values.
     """
     return F.expr(MONTHLY_MEANS_SQL)
 
@@ -74,7 +78,9 @@ def station_monthly_state(stream: DataFrame) -> DataFrame:
                       F.col("body.daily.time").alias("d"), F.col("body.daily.temperature_2m_mean").alias("t"),
                       F.col("body.daily.sunshine_duration").alias("s"))
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
-                      monthly_means().alias("mois")))
+                      F.expr(DAYS_SQL).alias("j"))
+              .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
+                      monthly_means(F.col("j")).alias("mois")))
     return (usable.groupBy("code_insee", "annee")
             .agg(F.max_by(F.struct("departement", "mois"), F.struct("fetched_at", "fetch_id")).alias("r"))
             .select("code_insee", "annee", F.col("r.departement").alias("departement"),
