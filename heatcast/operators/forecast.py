@@ -203,15 +203,14 @@ def forecast_coverage(models: DataFrame, normals: DataFrame, departments: DataFr
 
 
 def forecast_gaps(models: DataFrame, normals: DataFrame) -> DataFrame:
-    """Model departments lacking stored weather for some month, with the months missing."""
-    have = (normals.groupBy(F.col("departement").alias("code_departement"))
-            .agg(F.collect_set(F.col("mois").cast("int")).alias("mois_presents")))
-    return (models.select("code_departement").join(have, "code_departement", "left")
-            .select("code_departement",
-                    F.array_except(F.sequence(F.lit(1), F.lit(12)),
-                                   F.coalesce("mois_presents", F.array().cast("array<int>")))
-                    .alias("mois_manquants"))
-            .filter(F.size("mois_manquants") > 0))
+    """(code_departement, mois) for every modelled department and calendar month without stored weather.
+
+    Months are generated per model row (12 each) and anti-joined with the
+    department-months that have stored rows.
+    """
+    months = models.select("code_departement", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mois"))
+    have = normals.select(F.col("departement").alias("code_departement"), F.col("mois").cast("int"))
+    return months.join(have, ["code_departement", "mois"], "left_anti")
 
 
 def monthly_estimate_mean_base(trends: DataFrame, base: DataFrame, normals: DataFrame, year: int,

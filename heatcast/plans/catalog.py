@@ -90,6 +90,7 @@ JOBS = {
     "forecast_coverage_report": (fj.forecast_coverage_report,
                                  "code_departement string, has_model boolean, months_with_weather int, "
                                  "statut string"),
+    "forecast_gaps": (fj.forecast_gaps, "code_departement string, mois int"),
     "forecast_map": (fj.forecast_map, "code string, nom string, conso_totale_MWh double, libelle string"),
     "monthly_estimate_mean_base": (fj.monthly_estimate_mean_base,
                                    "code_departement string, mois int, conso_thermo double, "

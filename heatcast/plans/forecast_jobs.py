@@ -78,6 +78,12 @@ def department_forecast_grid(spark: SparkSession, data_dir: str, year: int = 202
             .select("code_departement", "decalage", "conso_totale_MWh"))
 
 
+def forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled departments and calendar months without stored weather."""
+    models, normals, _ = _inputs(spark, data_dir)
+    return fc.forecast_gaps(models, normals)
+
+
 def forecast_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: model present, months with weather, forecast status."""
     models, normals, _ = _inputs(spark, data_dir)

@@ -33,9 +33,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def ensure_partitioned_table(spark: SparkSession, path: str, schema: StructType,
                              partition_by: str = "ym") -> None:
-    """Create an empty table partitioned by ``partition_by`` if none exists at ``path``."""
-    if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
+    """Create an empty table partitioned by ``partition_by`` if nothing exists at ``path``.
+
+    The ``ignore`` save mode leaves an existing path untouched, checking only
+    that the path exists, without listing or reading the table.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "ym") -> None:
