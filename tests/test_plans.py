@@ -41,6 +41,6 @@ def test_scenario_grid_scans_weather_once(spark, sf001):
 def test_both_trends_in_one_aggregation(spark, sf001):
     df = cj.models(spark, sf001)
     df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert text.count("FileScan") == 1
     assert text.count("Exchange hashpartitioning") == 1
