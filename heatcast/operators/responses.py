@@ -71,7 +71,11 @@ def rejected(responses: DataFrame) -> DataFrame:
 
 
 def usable(responses: DataFrame) -> DataFrame:
-    """Usable answers with their daily arrays as top-level columns."""
+    """Usable answers with their daily arrays as top-level columns.
+
+    Rejected answers are dropped and unused fields pruned before the rows
+    are spread (only when the scan is narrower than the cluster).
+    """
     daily = F.col("body.daily")
     return spread(responses.filter(reject_reason().isNull())
                   .select(*KEYS,

@@ -21,8 +21,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         reader = reader.schema(LANDED_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
-
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed weather-archive answers, spread over the cores if the scan is narrow."""
-    from heatcast.operators.partitioning import spread
-    return spread(read_table(spark, data_dir, "meteo_reponses"))

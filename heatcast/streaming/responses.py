@@ -72,11 +72,18 @@ def monthly_means(days: Column) -> Column:
 
 
 def station_monthly_state(stream: DataFrame) -> DataFrame:
-    """Per (code_insee, annee): the latest usable answer's monthly means."""
+    """Per (code_insee, annee): the latest usable answer's monthly means.
+
+    Usable answers of a micro-batch are spread over the cores before their
+    monthly means are computed: that step costs far more per answer than
+    moving the answer, and a batch from few files arrives in few partitions.
+    """
+    cores = stream.sparkSession.sparkContext.defaultParallelism
     usable = (stream.filter(reject_reason().isNull())
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.col("body.daily.time").alias("d"), F.col("body.daily.temperature_2m_mean").alias("t"),
                       F.col("body.daily.sunshine_duration").alias("s"))
+              .repartition(cores)
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.expr(DAYS_SQL).alias("j"))
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
