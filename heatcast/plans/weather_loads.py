@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from heatcast.operators import responses as rs
 from heatcast.operators import stations as st
@@ -29,12 +29,14 @@ class YearLoad:
     missing_departments: DataFrame | None
 
 
-def new_monthly_rows(responses: DataFrame, year: int) -> DataFrame:
-    """Stored-table rows computed from the counted answers of ``year``."""
-    monthly = rs.station_monthly(responses.filter(F.col("annee") == year))
+def new_monthly_rows(responses: DataFrame, year: int | None = None) -> DataFrame:
+    """Stored-table rows (plus ``annee``) from the counted answers, of ``year`` if given."""
+    if year is not None:
+        responses = responses.filter(F.col("annee") == year)
+    monthly = rs.station_monthly(responses)
     return monthly.select("date", "departement", "code_insee", "temperature", "ensoleillement",
                           F.date_format("date", "yyyyMM").alias("ym"),
-                          F.current_timestamp().alias("loaded_at"))
+                          F.current_timestamp().alias("loaded_at"), "annee")
 
 
 def load_weather_year(spark: SparkSession, responses: DataFrame, table: str, year: int,
@@ -52,7 +54,7 @@ def load_weather_year(spark: SparkSession, responses: DataFrame, table: str, yea
     if rejects:
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("annee").parquet(rejects))
-    overwrite_partitions(new_monthly_rows(answers, year).select(*[f.name for f in WEATHER_SCHEMA.fields]),
+    overwrite_partitions(new_monthly_rows(answers).select(*[f.name for f in WEATHER_SCHEMA.fields]),
                          table, "ym")
     missing = None
     if communes is not None:
@@ -74,27 +76,35 @@ def loaded_years(spark: SparkSession, ledger: str) -> set[int]:
 
 def backfill_weather(spark: SparkSession, responses: DataFrame, table: str, ledger: str,
                      rejects: str | None = None, stop_after: int | None = None) -> list[int]:
-    """Load every landed year, oldest first, skipping years the ledger has.
-
-    Each finished year is appended to the ledger after its partitions are
-    committed; a year interrupted before that is loaded again on restart,
-    which is safe because a year's load is idempotent.  ``stop_after``
-    stops after that many years (to resume later).  Returns the years loaded
-    by this call.
+    """Load every landed year not yet in the ledger, as year loads oldest first would.
+
+    The pending years are loaded in one partition overwrite: where two
+    years supply the same ``ym``, only the later year's rows are kept, which
+    is what loading the years one after the other leaves.  The years are
+    recorded in the ledger after the write commits; a run stopped before
+    that repeats them on restart, which is safe because loads are
+    idempotent.  ``stop_after`` loads at most that many years per call (to
+    resume later).  Returns the years loaded by this call.
     """
     years = sorted(r.annee for r in responses.select("annee").distinct().collect() if r.annee is not None)
     done = loaded_years(spark, ledger)
-    loaded = []
-    for year in years:
-        if year in done:
-            continue
-        if stop_after is not None and len(loaded) >= stop_after:
-            break
-        load_weather_year(spark, responses, table, year, rejects=rejects)
-        (spark.createDataFrame([(year,)], "annee int").withColumn("loaded_at", F.current_timestamp())
-         .write.mode("append").parquet(ledger))
-        loaded.append(year)
-    return loaded
+    pending = [y for y in years if y not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if not pending:
+        return []
+    answers = responses.filter(F.col("annee").isin(pending))
+    if rejects:
+        (rs.rejected(answers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("annee").parquet(rejects))
+    rows = new_monthly_rows(answers)
+    last_year = F.max("annee").over(Window.partitionBy("ym"))
+    rows = rows.withColumn("_last", last_year).filter(F.col("annee") == F.col("_last"))
+    ensure_partitioned_table(spark, table, WEATHER_SCHEMA, "ym")
+    overwrite_partitions(rows.select(*[f.name for f in WEATHER_SCHEMA.fields]), table, "ym")
+    (spark.createDataFrame([(y,) for y in pending], "annee int").withColumn("loaded_at", F.current_timestamp())
+     .write.mode("append").parquet(ledger))
+    return pending
 
 
 def stored_rows(spark: SparkSession, table: str) -> DataFrame:
