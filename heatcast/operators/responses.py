@@ -15,13 +15,15 @@ have one decimal) rounds the same on every engine and partitioning.
 Scale: the daily arrays are the bulk of the table.  Monthly means explode
 each answer's days and aggregate them per answer and month; the partial
 aggregation folds an answer's ~365 days into 12 rows before any shuffle, so
-only small monthly rows move.  The counted answer is then picked among them
-with a window per station-year.
+only small monthly rows move.  The counted answer of each station-year is
+found with a partial-aggregatable ``max`` (a station with a huge number of
+attempts still sends one row per partition) and its months are kept with a
+semi-join on ``fetch_id``, a key no group of rows can make hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from heatcast.operators.partitioning import spread
 
@@ -128,9 +130,9 @@ def station_monthly(responses: DataFrame, keep_exact: bool = False) -> DataFrame
     A month whose days all lack temperature keeps its row with a null.
     """
     months = _answer_months(usable(responses))
-    w = Window.partitionBy("code_insee", "annee")
-    counted = (months.withColumn("_latest", F.max(_latest_first()).over(w))
-               .filter(_latest_first() == F.col("_latest")))
+    winners = (months.groupBy("code_insee", "annee").agg(F.max(_latest_first()).alias("w"))
+               .select(F.col("w.fetch_id").alias("fetch_id")))
+    counted = months.join(winners, "fetch_id", "left_semi")
     cols = ["departement", "code_insee", "annee", "date",
             f"{mean_from_micro('t_sum', 't_n')} AS temperature",
             f"{mean_from_micro('s_sum', 's_n')} AS ensoleillement"]

@@ -38,6 +38,26 @@ def month_window(weather: DataFrame, start: tuple[int, int], end: tuple[int, int
     return weather.filter(cond)
 
 
+def filter_period(df: DataFrame, year: int, month: int | None = None, year_col: str = "annee",
+                  month_col: str = "mois") -> DataFrame:
+    """Rows of one year, or of one year and month."""
+    cond = F.col(year_col) == year
+    if month is not None:
+        cond = cond & (F.col(month_col) == month)
+    return df.filter(cond)
+
+
+def sorted_series(df: DataFrame, keys: list[str], descending: list[str] | None = None) -> DataFrame:
+    """Sort ascending on ``keys`` (nulls last), after any ``descending`` measures (nulls last).
+
+    A global sort is a range-partitioned shuffle; use it for outputs read in
+    order, not between stages.
+    """
+    order = [F.col(c).desc_nulls_last() for c in (descending or [])]
+    order += [F.col(c).asc_nulls_last() for c in keys]
+    return df.orderBy(*order)
+
+
 def weather_by_month_department(weather: DataFrame) -> DataFrame:
     """Mean temperature and sunshine per (annee, mois, departement), 2 decimals."""
     s = stored_weather(weather)
@@ -157,5 +177,5 @@ __all__ = [
     "weather_by_date_department", "department_vs_national", "national_annual_temperature",
     "annual_weather_by_department", "monthly_climatology", "year_comparison",
     "weather_map_by_month", "weather_with_department_names", "department_weather_window",
-    "month_start",
+    "month_start", "filter_period", "sorted_series",
 ]

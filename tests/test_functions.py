@@ -71,3 +71,11 @@ def test_fit_matches_numpy_and_guards(spark):
     assert got["flat"].slope == pytest.approx(0.0, abs=1e-12) and got["flat"].r2 == 0.0
     assert got["one_year"].slope is None and got["one_year"].r2 is None
     assert got["lone"].slope is None and got["lone"].n == 1
+
+
+def test_period_filter_and_sorted_series(spark):
+    from heatcast.operators.weather import filter_period, sorted_series
+    df = spark.createDataFrame([(2020, 1, 3.0), (2020, 2, None), (2021, 1, 1.0), (2020, 1, 5.0)],
+                               "annee int, mois int, v double")
+    assert filter_period(df, 2020, 1).count() == 2 and filter_period(df, 2020).count() == 3
+    assert [r.v for r in sorted_series(df, ["annee", "mois"], descending=["v"]).collect()] == [5.0, 3.0, 1.0, None]
