@@ -24,16 +24,18 @@ def stored_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def month_window(weather: DataFrame, start: tuple[int, int], end: tuple[int, int]) -> DataFrame:
+def month_window(weather: DataFrame, start: tuple[int, int], end: tuple[int, int],
+                 prune_ym: bool = False) -> DataFrame:
     """Rows from the first day of ``start`` to the last day of ``end`` (year, month).
 
-    The matching ``ym`` range is added too, so a table partitioned by ``ym``
-    skips the other partitions instead of reading them.
+    With ``prune_ym`` the matching ``ym`` range is added, so a store
+    partitioned by ``ym`` skips the other partitions.  Use it only on a
+    store whose ``ym`` is derived from ``date`` (as the loads here write it):
+    landed rows may carry a ``ym`` that disagrees with their date.
     """
-    first = F.make_date(F.lit(start[0]), F.lit(start[1]), F.lit(1))
-    last = F.last_day(F.make_date(F.lit(end[0]), F.lit(end[1]), F.lit(1)))
-    cond = F.col("date").between(first, last)
-    if "ym" in weather.columns:
+    cond = F.col("date").between(F.make_date(F.lit(start[0]), F.lit(start[1]), F.lit(1)),
+                                 F.last_day(F.make_date(F.lit(end[0]), F.lit(end[1]), F.lit(1))))
+    if prune_ym:
         cond = cond & F.col("ym").between(f"{start[0]:04d}{start[1]:02d}", f"{end[0]:04d}{end[1]:02d}")
     return weather.filter(cond)
 
@@ -131,8 +133,6 @@ def monthly_climatology(weather: DataFrame) -> DataFrame:
 def year_comparison(weather: DataFrame, years: list[int]) -> DataFrame:
     """National monthly temperatures of the chosen years with month labels."""
     picked = weather.filter(F.year("date").isin(list(years)))
-    if "ym" in weather.columns:
-        picked = picked.filter(F.substring("ym", 1, 4).isin([f"{y:04d}" for y in years]))
     national = national_monthly_temperature(picked)
     return (national.select("annee", "mois", month_label(F.col("mois")).alias("mois_label"),
                             "temperature_moyenne")

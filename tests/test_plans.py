@@ -29,7 +29,20 @@ def test_weather_scan_reads_only_needed_columns(spark, sf001):
 
 def test_window_filter_reaches_the_scan(spark, sf001):
     text = plan(wj.department_weather_window(spark, sf001))
-    assert "PushedFilters" in text and "ym" in text.split("PushedFilters")[1][:400]
+    pushed = text.split("PushedFilters")[1][:400]
+    assert "GreaterThanOrEqual(date" in pushed and "LessThanOrEqual(date" in pushed
+
+
+def test_month_window_can_prune_partitions(spark, tmp_path):
+    import datetime
+    from heatcast.operators.weather import month_window
+    from heatcast.schemas import WEATHER_SCHEMA
+    rows = [(datetime.date(2020, m, 1), "59", "59350", 1.0, 1.0, f"2020{m:02d}", None) for m in range(1, 13)]
+    path = str(tmp_path / "meteo")
+    spark.createDataFrame(rows, WEATHER_SCHEMA).write.partitionBy("ym").parquet(path)
+    df = month_window(spark.read.schema(WEATHER_SCHEMA).parquet(path), (2020, 3), (2020, 5), prune_ym=True)
+    assert df.count() == 3
+    assert "PartitionFilters: [isnotnull(ym" in plan(df)
 
 
 def test_scenario_grid_scans_weather_once(spark, sf001):
