@@ -13,3 +13,8 @@ def pad_code(code: Column | str) -> Column:
     c = F.col(code) if isinstance(code, str) else code
     c = c.cast("string")
     return F.when(F.length(c) < 2, F.lpad(c, 2, "0")).otherwise(c)
+
+
+def pad_code_sql(expr: str) -> str:
+    """The same rule as ``pad_code``, as SQL text over the expression ``expr``."""
+    return f"CASE WHEN length({expr}) < 2 THEN lpad({expr}, 2, '0') ELSE CAST({expr} AS STRING) END"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from heatcast.functions import pad_code
+from heatcast.functions.codes import pad_code_sql
 from heatcast.schemas import CLEAN_FROM_RAW, CLEAN_SCHEMA, CLEAN_COLUMNS
 
 
@@ -22,8 +22,7 @@ def typed_consumption(raw: DataFrame, mapping: dict[str, str] | None = None) ->
     for field in CLEAN_SCHEMA.fields:
         source = f"`{mapping[field.name]}`"
         if field.name == "code_departement":
-            cols.append(f"CASE WHEN length({source}) < 2 THEN lpad({source}, 2, '0') "
-                        f"ELSE CAST({source} AS STRING) END AS {field.name}")
+            cols.append(f"{pad_code_sql(source)} AS {field.name}")
         else:
             cols.append(f"try_cast({source} AS {field.dataType.simpleString()}) AS {field.name}")
     return raw.selectExpr(*cols)

@@ -90,16 +90,42 @@ def _latest_first() -> Column:
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
-def counted_daily(responses: DataFrame) -> DataFrame:
-    """One row per day of each station-year's counted answer.
+def counted_answers(responses: DataFrame) -> DataFrame:
+    """One row per station-year: the counted answer's department and daily arrays (``r``).
+
+    Chosen with ``max_by``, which keeps one answer per key on each
+    partition before the shuffle.
+    """
+    return (usable(responses)
+            .groupBy("code_insee", "annee")
+            .agg(F.max_by(F.struct("departement", "time", "temperature", "ensoleillement"),
+                          _latest_first()).alias("r")))
+
 
-    The counted answer is chosen with ``max_by`` per station-year, which
-    keeps one answer per key on each partition before the shuffle.
+def station_year_completeness(responses: DataFrame) -> DataFrame:
+    """Per station-year counted answer: days, days with a temperature, longest run of days without.
+
+    The run is measured in date order inside the row, so no daily rows are
+    produced or shuffled.
     """
-    picked = (usable(responses)
-              .groupBy("code_insee", "annee")
-              .agg(F.max_by(F.struct("departement", "time", "temperature", "ensoleillement"),
-                            _latest_first()).alias("r")))
+    picked = counted_answers(responses)
+    longest_gap = F.expr("""aggregate(
+        array_sort(arrays_zip(r.time, r.temperature)),
+        named_struct('cur', 0L, 'best', 0L),
+        (acc, x) -> IF(x.temperature IS NULL,
+                       named_struct('cur', acc.cur + 1, 'best', greatest(acc.best, acc.cur + 1)),
+                       named_struct('cur', 0L, 'best', acc.best)),
+        acc -> acc.best)""")
+    return picked.select(
+        F.col("r.departement").alias("departement"), "code_insee", "annee",
+        F.size("r.time").cast("bigint").alias("jours"),
+        F.expr("size(filter(r.temperature, t -> t IS NOT NULL))").cast("bigint").alias("jours_temperature"),
+        longest_gap.alias("plus_longue_lacune"))
+
+
+def counted_daily(responses: DataFrame) -> DataFrame:
+    """One row per day of each station-year's counted answer."""
+    picked = counted_answers(responses)
     days = picked.select("code_insee", F.col("r.departement").alias("departement"),
                          F.inline(F.arrays_zip(F.col("r.time").alias("jour"),
                                                F.col("r.temperature").alias("temperature"),

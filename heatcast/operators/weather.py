@@ -164,6 +164,30 @@ def weather_with_department_names(weather: DataFrame, departments: DataFrame) ->
         "date", "departement", "code_insee", "temperature", "ensoleillement", "nom")
 
 
+def stored_weather_conflicts(weather: DataFrame) -> DataFrame:
+    """Station-months stored more than once with different values (later corrections).
+
+    Per (code_insee, date): rows stored, distinct (temperature, sunshine)
+    values, the temperature range, and the value and time of the latest
+    load.  Both groupings aggregate map-side.
+    """
+    s = weather.select(pad_code("departement").alias("departement"), "code_insee", "date",
+                       "temperature", "ensoleillement", "loaded_at")
+    values = (s.groupBy("code_insee", "date", "temperature", "ensoleillement")
+              .agg(F.count("*").alias("n"), F.max("loaded_at").alias("last"),
+                   F.max("departement").alias("departement")))
+    latest = F.struct(F.col("last"), F.col("temperature"), F.col("ensoleillement"))
+    per_month = values.groupBy("code_insee", "date").agg(
+        F.max("departement").alias("departement"),
+        F.sum("n").alias("nb_lignes"), F.count("*").alias("nb_valeurs"),
+        F.min("temperature").alias("temperature_min"), F.max("temperature").alias("temperature_max"),
+        F.max_by("temperature", latest).alias("temperature_derniere"),
+        F.max("last").alias("dernier_chargement"))
+    return (per_month.filter(F.col("nb_valeurs") > 1)
+            .select("departement", "code_insee", "date", "nb_lignes", "nb_valeurs", "temperature_min",
+                    "temperature_max", "temperature_derniere", "dernier_chargement"))
+
+
 def department_weather_window(weather: DataFrame, department: str, start: tuple[int, int],
                               end: tuple[int, int]) -> DataFrame:
     """One department's stored rows in a month range, in date order."""

@@ -127,6 +127,13 @@ JOBS = {
     "distinct_values": (ij.distinct_values, "colonne string, valeur string"),
     "distinct_count": (ij.distinct_count, "colonne string, nb_distinct bigint"),
     "profile_columns": (ij.profile_columns, "colonne string, nb_lignes bigint, nb_colonnes int, non_nuls bigint"),
+    "station_year_completeness": (ij.station_year_completeness,
+                                  "departement string, code_insee string, annee int, jours bigint, "
+                                  "jours_temperature bigint, plus_longue_lacune bigint"),
+    "stored_weather_conflicts": (wj.stored_weather_conflicts,
+                                 "departement string, code_insee string, date date, nb_lignes bigint, "
+                                 "nb_valeurs bigint, temperature_min double, temperature_max double, "
+                                 "temperature_derniere double, dernier_chargement timestamp"),
     "payload_reject_stream": (sj.payload_reject_stream, "departement string, reason string, rejets bigint"),
     "weather_payload_stream": (sj.weather_payload_stream, "departement string, code_insee string, date date, "
                                                           "temperature double, ensoleillement double"),

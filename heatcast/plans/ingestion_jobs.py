@@ -34,6 +34,11 @@ def daily_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.counted_daily(responses(spark, data_dir))
 
 
+def station_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, days with temperature and longest temperature gap of each counted answer."""
+    return rs.station_year_completeness(responses(spark, data_dir))
+
+
 def station_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean temperature and sunshine per station."""
     return rs.station_monthly(responses(spark, data_dir)).select(

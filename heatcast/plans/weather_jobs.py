@@ -73,6 +73,11 @@ def department_weather_window(spark: SparkSession, data_dir: str, department: st
     return ops.department_weather_window(stored(spark, data_dir), department, start, end)
 
 
+def stored_weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-months stored more than once with different values."""
+    return ops.stored_weather_conflicts(stored(spark, data_dir))
+
+
 def weather_consumption_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean consumption rows with their department's annual weather (inner)."""
     from heatcast.operators.correlation import join_consumption_weather
