@@ -18,7 +18,8 @@ last_try AS (
 )
 SELECT max(a.departement) AS departement, a.code_insee, a.annee, count(*) AS attempts,
        count(*) FILTER (WHERE valid) AS valid_responses, count(*) FILTER (WHERE valid) > 0 AS ok,
-       min(fetched_at) FILTER (WHERE valid) AS first_valid_at, max(fetched_at) FILTER (WHERE valid) AS last_valid_at,
+       timezone('UTC', min(fetched_at) FILTER (WHERE valid)) AS first_valid_at,
+       timezone('UTC', max(fetched_at) FILTER (WHERE valid)) AS last_valid_at,
        any_value(l.error) AS last_error
 FROM a JOIN last_try l ON l.code_insee = a.code_insee AND l.annee = a.annee
 GROUP BY a.code_insee, a.annee

@@ -17,6 +17,6 @@ g AS (
     FROM s GROUP BY 1, 2
 )
 SELECT g.departement, g.code_insee, g.date, g.nb_lignes, g.nb_valeurs, g.temperature_min, g.temperature_max,
-       l.temperature_derniere, l.dernier_chargement
+       l.temperature_derniere, timezone('UTC', l.dernier_chargement) AS dernier_chargement
 FROM g JOIN latest l ON l.code_insee = g.code_insee AND l.date = g.date
 WHERE g.nb_valeurs > 1
