@@ -142,13 +142,13 @@ def year_comparison(weather: DataFrame, years: list[int]) -> DataFrame:
 def weather_map_by_month(weather: DataFrame, departments: DataFrame) -> DataFrame:
     """Monthly department temperature with names and colour bounds over all periods.
 
-    The bounds are scalar subqueries over the monthly values (taken before the
-    join), so each is computed once and read as a constant on every row.
+    The bounds are one scalar subquery over the monthly values (taken before
+    the join): computed once, then read as a constant on every row.
     """
     monthly = weather_by_month_department(weather).select(
         "annee", "mois", "departement", F.col("temperature_moyenne").alias("valeur"))
-    lo = monthly.agg(F.min("valeur")).scalar()
-    hi = monthly.agg(F.max("valeur")).scalar()
+    bounds = monthly.agg(F.struct(F.min("valeur").alias("lo"), F.max("valeur").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     names = departments.select(F.col("code").alias("departement"), "nom")
     return (monthly.join(names, "departement", "inner")
             .select("annee", "mois", "departement", "nom", "valeur",
