@@ -11,15 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from heatcast.functions import fit_aggregates, finish_fit
-from heatcast.operators.weather import annual_weather_by_department
+from heatcast.operators.weather import annual_weather_by_department, in_years
 
 WEATHER_MEASURES = ("temperature_moyenne", "ensoleillement_moyen")
 CONSUMPTION_MEASURES = ("part_thermosensible", "thermosensibilite_totale_kWh_DJU",
                         "conso_usages_thermosensibles_MWh", "conso_usages_non_thermosensibles_MWh")
 
 
-def join_consumption_weather(clean: DataFrame, weather: DataFrame) -> DataFrame:
-    """Clean rows with temperature_moyenne and ensoleillement_moyen of their year and department."""
+def join_consumption_weather(clean: DataFrame, weather: DataFrame, year: int | None = None) -> DataFrame:
+    """Clean rows with temperature_moyenne and ensoleillement_moyen of their year and department.
+
+    With ``year`` both sides are cut to that year before aggregating and
+    joining; the weather side by a date range the Parquet reader can use.
+    """
+    if year is not None:
+        clean = clean.filter(F.col("annee") == year)
+        weather = weather.filter(in_years([year]))
     annual = (annual_weather_by_department(weather)
               .withColumnRenamed("departement", "code_departement"))
     return clean.join(annual, ["annee", "code_departement"], "inner")

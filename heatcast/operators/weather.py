@@ -40,6 +40,15 @@ def month_window(weather: DataFrame, start: tuple[int, int], end: tuple[int, int
     return weather.filter(cond)
 
 
+def in_years(years: list[int]) -> F.Column:
+    """``date`` within the given calendar years, as date ranges the Parquet reader can use."""
+    cond = F.lit(False)
+    for y in sorted(set(years)):
+        cond = cond | F.col("date").between(F.lit(f"{y:04d}-01-01").cast("date"),
+                                            F.lit(f"{y:04d}-12-31").cast("date"))
+    return cond
+
+
 def filter_period(df: DataFrame, year: int, month: int | None = None, year_col: str = "annee",
                   month_col: str = "mois") -> DataFrame:
     """Rows of one year, or of one year and month."""
@@ -132,7 +141,7 @@ def monthly_climatology(weather: DataFrame) -> DataFrame:
 
 def year_comparison(weather: DataFrame, years: list[int]) -> DataFrame:
     """National monthly temperatures of the chosen years with month labels."""
-    picked = weather.filter(F.year("date").isin(list(years)))
+    picked = weather.filter(in_years(list(years)))
     national = national_monthly_temperature(picked)
     return (national.select("annee", "mois", month_label(F.col("mois")).alias("mois_label"),
                             "temperature_moyenne")

@@ -78,17 +78,17 @@ def stored_weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stored_weather_conflicts(stored(spark, data_dir))
 
 
-def weather_consumption_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean consumption rows with their department's annual weather (inner)."""
+def weather_consumption_join(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Clean consumption rows with their department's annual weather (inner), of one year if given."""
     from heatcast.operators.correlation import join_consumption_weather
     clean = clean_consumption(read_landed_consumption(spark, data_dir))
-    return join_consumption_weather(clean, stored(spark, data_dir))
+    return join_consumption_weather(clean, stored(spark, data_dir), year)
 
 
 def weather_consumption_regression(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Least-squares lines of each consumption measure on each weather measure for a year."""
     from heatcast.operators.correlation import regression_grid
-    return regression_grid(weather_consumption_join(spark, data_dir), year)
+    return regression_grid(weather_consumption_join(spark, data_dir, year), year)
 
 
 def weather_consumption_fitted_points(spark: SparkSession, data_dir: str, year: int = 2019,
@@ -96,4 +96,4 @@ def weather_consumption_fitted_points(spark: SparkSession, data_dir: str, year:
                                       y: str = "conso_usages_non_thermosensibles_MWh") -> DataFrame:
     """Each department's point beside its value on the fitted line, for one pair."""
     from heatcast.operators.correlation import fitted_points
-    return fitted_points(weather_consumption_join(spark, data_dir), year, x, y)
+    return fitted_points(weather_consumption_join(spark, data_dir, year), year, x, y)

@@ -57,3 +57,9 @@ def test_both_trends_in_one_aggregation(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert text.count("FileScan") == 1
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_one_year_reaches_the_weather_scan(spark, sf001):
+    text = plan(wj.weather_consumption_regression(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "meteo_mensuelle" in line]
+    assert scans and all("GreaterThanOrEqual(date,2019-01-01)" in line for line in scans)
