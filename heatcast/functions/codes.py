@@ -18,3 +18,16 @@ def pad_code(code: Column | str) -> Column:
 def pad_code_sql(expr: str) -> str:
     """The same rule as ``pad_code``, as SQL text over the expression ``expr``."""
     return f"CASE WHEN length({expr}) < 2 THEN lpad({expr}, 2, '0') ELSE CAST({expr} AS STRING) END"
+
+
+def raw_forms(code: str) -> list[str]:
+    """Stored spellings of a padded code: itself, and without the leading zero ('01' -> '1')."""
+    forms = [code]
+    if len(code) == 2 and code.startswith("0"):
+        forms.append(code[1:])
+    return forms
+
+
+def is_department(code: str, column: str = "departement") -> Column:
+    """Rows of one department, matched on the stored text so the Parquet reader can skip others."""
+    return F.col(column).isin(raw_forms(code)) & (pad_code(column) == code)

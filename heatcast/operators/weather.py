@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from heatcast.functions import pad_code, round_half_up, month_label, month_start
+from heatcast.functions.codes import is_department
 
 
 def stored_weather(weather: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def stored_weather_conflicts(weather: DataFrame) -> DataFrame:
 def department_weather_window(weather: DataFrame, department: str, start: tuple[int, int],
                               end: tuple[int, int]) -> DataFrame:
     """One department's stored rows in a month range, in date order."""
-    rows = month_window(weather, start, end).filter(pad_code("departement") == department)
+    rows = month_window(weather, start, end).filter(is_department(department))
     return (rows.select("date", "code_insee", "temperature", "ensoleillement")
             .orderBy("date", "code_insee"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from heatcast.functions.codes import is_department
 from heatcast.operators import forecast as fc
 from heatcast.operators import trends as tr
 from heatcast.operators.consumption import mean_base_load
@@ -115,9 +116,10 @@ def monthly_estimate_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_drilldown(spark: SparkSession, data_dir: str, department: str = "59", year: int = 2026,
                          offset: float = 0.0) -> DataFrame:
     """One department's monthly profile in long form for a chart."""
-    models, normals, thresholds = _inputs(spark, data_dir)
-    models = models.filter(F.col("code_departement") == department)
-    normals = normals.filter(F.col("departement") == department)
+    weather = read_table(spark, data_dir, "meteo_mensuelle").filter(is_department(department))
+    models = fit_models(spark, data_dir).filter(F.col("code_departement") == department)
+    normals = fc.monthly_normals(weather)
+    thresholds = read_table(spark, data_dir, "seuils_chauffage")
     return fc.drilldown_long(fc.monthly_estimate(models, normals, thresholds, year, offset), department)
 
 

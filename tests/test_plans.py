@@ -9,7 +9,13 @@ from heatcast.plans import weather_jobs as wj
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def test_no_python_evaluation(spark, sf001):
@@ -31,6 +37,7 @@ def test_window_filter_reaches_the_scan(spark, sf001):
     text = plan(wj.department_weather_window(spark, sf001))
     pushed = text.split("PushedFilters")[1][:400]
     assert "GreaterThanOrEqual(date" in pushed and "LessThanOrEqual(date" in pushed
+    assert "In(departement" in pushed or "EqualTo(departement" in pushed
 
 
 def test_month_window_can_prune_partitions(spark, tmp_path):
@@ -63,3 +70,9 @@ def test_one_year_reaches_the_weather_scan(spark, sf001):
     text = plan(wj.weather_consumption_regression(spark, sf001))
     scans = [line for line in text.splitlines() if "FileScan" in line and "meteo_mensuelle" in line]
     assert scans and all("GreaterThanOrEqual(date,2019-01-01)" in line for line in scans)
+
+
+def test_drilldown_reads_one_department(spark, sf001):
+    text = plan(fj.department_drilldown(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "meteo_mensuelle" in line]
+    assert scans and all("EqualTo(departement,59)" in line or "In(departement" in line for line in scans)
