@@ -49,13 +49,13 @@ def annual_forecast(spark: SparkSession, data_dir: str, year: int = 2026, offset
                     report_dir: str | None = None) -> DataFrame:
     """Annual consumption per department for a year and offset (the flagship).
 
-    Departments whose model lacks stored weather for some month get no total;
-    when ``report_dir`` is given they are written there with the missing
-    months.
+    Departments whose model lacks stored weather for some month get no
+    total; they are written with their missing months to
+    ``report_dir/departements_incomplets`` (a fresh run folder by default).
     """
     models, normals, thresholds = _inputs(spark, data_dir)
-    if report_dir:
-        replace_table(fc.forecast_gaps(models, normals), f"{report_dir}/departements_incomplets")
+    report_dir = report_dir or run_dir(spark, "annual_forecast")
+    replace_table(fc.forecast_gaps(models, normals), f"{report_dir}/departements_incomplets")
     return (fc.annual_forecast(models, normals, thresholds, [(year, offset)])
             .select("code_departement", "conso_totale_MWh"))
 
@@ -125,4 +125,4 @@ def department_drilldown(spark: SparkSession, data_dir: str, department: str = "
 
 def entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship with its gap report written to a fresh run folder."""
-    return annual_forecast(spark, data_dir, report_dir=run_dir(spark, "annual_forecast"))
+    return annual_forecast(spark, data_dir)

@@ -40,13 +40,15 @@ def new_monthly_rows(responses: DataFrame, year: int | None = None) -> DataFrame
 
 
 def load_weather_year(spark: SparkSession, responses: DataFrame, table: str, year: int,
-                      communes: DataFrame | None = None, rejects: str | None = None) -> YearLoad:
+                      communes: DataFrame | None = None, rejects: str | None = None,
+                      report: str | None = None) -> YearLoad:
     """Load one year of answers into the table at ``table``.
 
     Creates the table if absent, writes rejected attempts under ``rejects``
     (partition ``annee`` replaced), and replaces the year's ``ym``
     partitions.  With ``communes`` the departments whose station got no
-    usable answer are returned.
+    usable answer are returned, and written under ``report`` (partition
+    ``annee`` replaced) when given.
     """
     ensure_partitioned_table(spark, table, WEATHER_SCHEMA, "ym")
     answers = responses.filter(F.col("annee") == year)
@@ -59,6 +61,9 @@ def load_weather_year(spark: SparkSession, responses: DataFrame, table: str, yea
     missing = None
     if communes is not None:
         missing = st.missing_departments(st.select_stations(communes), answers, year)
+        if report:
+            (missing.withColumn("annee", F.lit(year)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("annee").parquet(report))
     return YearLoad(year, bad, missing)
 
 

@@ -10,6 +10,7 @@ learn its header.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -96,5 +97,7 @@ def scan_monthly_files(spark: SparkSession, folder: str, year: int) -> MonthlyFi
     rows = spark.createDataFrame([], schema)
     for part in parts:
         rows = rows.unionByName(part)
+    for y, m, reason in skipped:
+        logging.getLogger(__name__).warning("monthly file %04d-%02d skipped: %s", y, m, reason)
     report = spark.createDataFrame(skipped, "annee int, mois int, raison string")
     return MonthlyFiles(rows, report)
