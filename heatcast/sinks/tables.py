@@ -24,8 +24,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the whole content of the Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the whole content of the Parquet table at ``path``.
+
+    The overwrite mode is pinned to static, so a session set to dynamic
+    partition overwrite still replaces every partition.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

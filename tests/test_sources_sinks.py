@@ -125,3 +125,11 @@ def test_consumption_refresh_keeps_models_when_a_fit_set_is_empty(spark, sf001):
         .write.parquet(os.path.join(folder, "conso_departements.parquet"))
     kept = consumption_refresh(spark, folder, out_dir=out)
     assert kept.count() == first
+
+
+def test_replace_table_replaces_every_partition(spark):
+    from heatcast.sinks import replace_table
+    path = os.path.join(fresh(), "t")
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "annee int, v string"), path, ["annee"])
+    replace_table(spark.createDataFrame([(3, "c")], "annee int, v string"), path, ["annee"])
+    assert [(r.annee, r.v) for r in spark.read.parquet(path).collect()] == [(3, "c")]
