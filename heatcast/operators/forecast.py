@@ -49,32 +49,43 @@ def _with_threshold(df: DataFrame, thresholds: DataFrame, key: str = "departemen
 
 
 # ---------------------------------------------------------------- formulas
-def sensitivity(year: Column) -> Column:
+# Each formula is SQL text over its inputs, so the monthly operators and the
+# annual aggregate (a higher-order function) use the very same expression.
+def sensitivity_sql(year: str) -> str:
     """Projected sensitivity, floored at zero."""
-    return F.greatest(F.lit(0.0), F.col("a_slope_thermosensibility") * year
-                      + F.col("b_intercept_thermosensibility"))
+    return f"greatest(0.0D, a_slope_thermosensibility * {year} + b_intercept_thermosensibility)"
 
 
-def base_load(year: Column) -> Column:
+def base_load_sql(year: str) -> str:
     """Projected monthly base load, not clamped."""
-    return (F.col("a_slope_non_thermosensible") * year + F.col("b_intercept_non_thermosensible")) / F.lit(12.0)
+    return f"((a_slope_non_thermosensible * {year} + b_intercept_non_thermosensible) / 12.0D)"
 
 
-def degree_days(seuil: Column, normal: Column, offset: Column, days: Column) -> Column:
+def degree_days_sql(seuil: str, normal: str, offset: str, days: str) -> str:
     """max(0, seuil - (normal + offset)) * days; 0 when the normal is null."""
-    return F.coalesce(F.greatest(F.lit(0.0), seuil - (normal + offset)), F.lit(0.0)) * days
+    return f"(coalesce(greatest(0.0D, {seuil} - ({normal} + {offset})), 0.0D) * {days})"
 
 
-def heating(sens: Column, seuil: Column, normal: Column, offset: Column, days: Column) -> Column:
+def heating_sql(sens: str, seuil: str, normal: str, offset: str, days: str) -> str:
     """Heating consumption of one month in MWh."""
-    return sens * degree_days(seuil, normal, offset, days) / F.lit(1000.0)
+    return f"({sens} * {degree_days_sql(seuil, normal, offset, days)} / 1000.0D)"
+
+
+def days_sql(year: str, month: str) -> str:
+    """Calendar days of a month."""
+    return f"day(last_day(make_date({year}, {month}, 1)))"
+
+
+def num(value: float) -> str:
+    """A Python number as a DOUBLE SQL literal."""
+    return f"CAST({float(value)!r} AS DOUBLE)"
 
 
 # ---------------------------------------------------------------- operators
 def project_sensitivity(models: DataFrame, year: int) -> DataFrame:
     """Projected sensitivity per modelled department with its r2."""
     return models.select("code_departement",
-                         sensitivity(F.lit(year).cast("double")).alias("sensibilite_kWh_DJU"),
+                         F.expr(sensitivity_sql(num(year))).alias("sensibilite_kWh_DJU"),
                          "r2_thermosensibility")
 
 
@@ -82,10 +93,9 @@ def heating_degree_days(normals: DataFrame, thresholds: DataFrame, year: int, of
     """Monthly degree-days per department for a year under an offset."""
     n = _with_threshold(normals, thresholds)
     tc = F.col("normal") + F.lit(offset)
-    days = days_in_month(F.lit(year), F.col("mois"))
+    dju = degree_days_sql("seuil", "normal", num(offset), days_sql(str(int(year)), "mois"))
     return n.select("departement", F.col("mois").cast("int"), "seuil",
-                    tc.alias("temperature_corrigee"),
-                    degree_days(F.col("seuil"), F.col("normal"), F.lit(offset), days).alias("dju"))
+                    tc.alias("temperature_corrigee"), F.expr(dju).alias("dju"))
 
 
 def _model_months(models: DataFrame, normals: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -103,11 +113,11 @@ def monthly_estimate(models: DataFrame, normals: DataFrame, thresholds: DataFram
     Returns the unrounded total and the rounded parts.
     """
     mm = _model_months(models, normals, thresholds)
-    y = F.lit(year).cast("double")
-    d = (days_in_month(F.lit(year), F.col("mois")) if days == "calendar"
-         else F.col("nb_dates"))
-    h = heating(sensitivity(y), F.col("seuil"), F.col("normal"), F.lit(offset), d)
-    b = base_load(y)
+    y = num(year)
+    d_sql = days_sql(str(int(year)), "mois") if days == "calendar" else "nb_dates"
+    d = F.expr(d_sql)
+    h = F.expr(heating_sql(sensitivity_sql(y), "seuil", "normal", num(offset), d_sql))
+    b = F.expr(base_load_sql(y))
     return mm.select(
         "code_departement", F.col("mois").cast("int"), d.cast("bigint").alias("jours"),
         h.alias("heating"), b.alias("base"), (h + b).alias("total_brut"),
@@ -147,11 +157,10 @@ def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame
                               thresholds, "code_departement")
     complete = per_dep.filter(F.size("mois_normaux") == 12)
     expanded = complete.select("*", F.inline(settings_array(settings)))
-    total = F.expr("""aggregate(mois_normaux, 0.0D, (acc, m) -> acc + (
-        greatest(0.0D, a_slope_thermosensibility * annee + b_intercept_thermosensibility)
-          * (coalesce(greatest(0.0D, seuil - (m.normal + decalage)), 0.0D)
-             * day(last_day(make_date(annee, m.mois, 1)))) / 1000.0D
-        + (a_slope_non_thermosensible * annee + b_intercept_non_thermosensible) / 12.0D))""")
+    month_total = (heating_sql(sensitivity_sql("annee"), "seuil", "m.normal", "decalage",
+                               days_sql("annee", "m.mois"))
+                   + " + " + base_load_sql("annee"))
+    total = F.expr(f"aggregate(mois_normaux, 0.0D, (acc, m) -> acc + ({month_total}))")
     return expanded.select("code_departement", F.col("annee").cast("int"), F.col("decalage").cast("double"),
                            round_half_even(total, 0).alias("conso_totale_MWh"))
 
@@ -221,8 +230,7 @@ def monthly_estimate_mean_base(trends: DataFrame, base: DataFrame, normals: Data
                     (F.col("a_slope") * F.lit(float(year)) + F.col("b_intercept")).alias("sens")))
     n = normals.withColumnRenamed("departement", "code_departement")
     rows = sens.join(base, "code_departement", "inner").join(n, "code_departement", "inner")
-    days = days_in_month(F.lit(year), F.col("mois"))
-    h = heating(F.col("sens"), F.lit(threshold), F.col("normal"), F.lit(offset), days)
+    h = F.expr(heating_sql("sens", num(threshold), "normal", num(offset), days_sql(str(int(year)), "mois")))
     return rows.select("code_departement", F.col("mois").cast("int"), h.alias("conso_thermo"),
                        F.col("base_mensuelle_MWh").alias("conso_non_thermo"),
                        (h + F.col("base_mensuelle_MWh")).alias("total"))
