@@ -179,21 +179,32 @@ def stored_weather_conflicts(weather: DataFrame) -> DataFrame:
 
     Per (code_insee, date): rows stored, distinct (temperature, sunshine)
     values, the temperature range, and the value and time of the latest
-    load.  Both groupings aggregate map-side.
+    load.  A narrow first pass (counts and ranges, aggregated map-side)
+    finds the candidates, station-months whose values are not all equal;
+    only their rows are read again for the full report.
     """
     s = weather.select(pad_code("departement").alias("departement"), "code_insee", "date",
                        "temperature", "ensoleillement", "loaded_at")
-    values = (s.groupBy("code_insee", "date", "temperature", "ensoleillement")
+    n = F.col("n")
+    ranges = (s.groupBy("code_insee", "date")
+              .agg(F.count("*").alias("n"),
+                   F.min("temperature").alias("t_lo"), F.max("temperature").alias("t_hi"),
+                   F.min("ensoleillement").alias("s_lo"), F.max("ensoleillement").alias("s_hi"),
+                   F.count("temperature").alias("t_n"), F.count("ensoleillement").alias("s_n")))
+    candidates = ranges.filter((n > 1) & ((F.col("t_lo") < F.col("t_hi")) | (F.col("s_lo") < F.col("s_hi"))
+                                          | ((F.col("t_n") > 0) & (F.col("t_n") < n))
+                                          | ((F.col("s_n") > 0) & (F.col("s_n") < n))))
+    rows = s.join(candidates.select("code_insee", "date"), ["code_insee", "date"], "left_semi")
+    latest = F.struct(F.col("last"), F.col("temperature"), F.col("ensoleillement"))
+    values = (rows.groupBy("code_insee", "date", "temperature", "ensoleillement")
               .agg(F.count("*").alias("n"), F.max("loaded_at").alias("last"),
                    F.max("departement").alias("departement")))
-    latest = F.struct(F.col("last"), F.col("temperature"), F.col("ensoleillement"))
-    per_month = values.groupBy("code_insee", "date").agg(
-        F.max("departement").alias("departement"),
-        F.sum("n").alias("nb_lignes"), F.count("*").alias("nb_valeurs"),
-        F.min("temperature").alias("temperature_min"), F.max("temperature").alias("temperature_max"),
-        F.max_by("temperature", latest).alias("temperature_derniere"),
-        F.max("last").alias("dernier_chargement"))
-    return (per_month.filter(F.col("nb_valeurs") > 1)
+    return (values.groupBy("code_insee", "date").agg(
+                F.max("departement").alias("departement"),
+                F.sum("n").alias("nb_lignes"), F.count("*").alias("nb_valeurs"),
+                F.min("temperature").alias("temperature_min"), F.max("temperature").alias("temperature_max"),
+                F.max_by("temperature", latest).alias("temperature_derniere"),
+                F.max("last").alias("dernier_chargement"))
             .select("departement", "code_insee", "date", "nb_lignes", "nb_valeurs", "temperature_min",
                     "temperature_max", "temperature_derniere", "dernier_chargement"))
 
