@@ -46,9 +46,15 @@ def station_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly weather per department taken at its station, as the stored table expects it."""
+    """Monthly weather per department taken at its station, as the stored table expects it.
+
+    Answers are cut to the selected stations (one per department) before
+    their days are expanded; a station-year's counted answer depends only on
+    that station's own answers, so the result is unchanged.
+    """
     stations = st.select_stations(communes(spark, data_dir)).select("departement", "code_insee")
-    monthly = rs.station_monthly(responses(spark, data_dir)).drop("departement")
+    answers = responses(spark, data_dir).join(stations.select("code_insee"), "code_insee", "left_semi")
+    monthly = rs.station_monthly(answers).drop("departement")
     return (monthly.join(stations, "code_insee", "inner")
             .select("date", "departement", "temperature", "ensoleillement"))
 
