@@ -20,7 +20,7 @@ with a generator on those rows rather than joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from heatcast.functions import days_in_month, pad_code, round_half_even, round_half_up, round_to_long
 from heatcast.operators.weather import monthly_climatology
@@ -42,6 +42,19 @@ def department_thresholds(thresholds: DataFrame) -> DataFrame:
     return thresholds.select(pad_code("departement").alias("departement"), F.col("seuil").cast("double"))
 
 
+def unique_models(models: DataFrame) -> DataFrame:
+    """The models, failing the query if a department has more than one.
+
+    A duplicated department would be counted twice in every total.  The
+    check is part of the plan (no separate job); the models table has one
+    row per department, so its window is small.
+    """
+    counted = models.withColumn("_n", F.count("*").over(Window.partitionBy("code_departement")))
+    ok = F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("more than one model for department "),
+                                                        F.col("code_departement")))).otherwise(F.lit(True))
+    return counted.filter(ok).drop("_n")
+
+
 def _with_threshold(df: DataFrame, thresholds: DataFrame, key: str = "departement") -> DataFrame:
     t = department_thresholds(thresholds).withColumnRenamed("departement", key)
     return (df.join(t, key, "left")
@@ -100,7 +113,8 @@ def heating_degree_days(normals: DataFrame, thresholds: DataFrame, year: int, of
 
 def _model_months(models: DataFrame, normals: DataFrame, thresholds: DataFrame) -> DataFrame:
     n = normals.withColumnRenamed("departement", "code_departement")
-    return _with_threshold(models.join(n, "code_departement", "inner"), thresholds, "code_departement")
+    return _with_threshold(unique_models(models).join(n, "code_departement", "inner"), thresholds,
+                           "code_departement")
 
 
 def monthly_estimate(models: DataFrame, normals: DataFrame, thresholds: DataFrame, year: int,
@@ -153,7 +167,8 @@ def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame
     half to even.  Settings are expanded per department row, so many years
     and offsets cost one pass.
     """
-    per_dep = _with_threshold(models.join(normals_by_department(normals), "code_departement", "inner"),
+    per_dep = _with_threshold(unique_models(models).join(normals_by_department(normals), "code_departement",
+                                                         "inner"),
                               thresholds, "code_departement")
     complete = per_dep.filter(F.size("mois_normaux") == 12)
     expanded = complete.select("*", F.inline(settings_array(settings)))

@@ -78,3 +78,12 @@ def test_approximate_counts_within_five_percent(spark, request, folder):
         *[F.count_distinct(c).alias(c) for c in ["code_insee", "departement", "fetch_id"]]).first()
     for c in ["code_insee", "departement", "fetch_id"]:
         assert abs(est[c] - exact[c]) <= 0.05 * exact[c]
+
+
+def test_duplicate_models_fail_the_forecast(spark, sf001):
+    from pyspark.errors import PySparkException
+    doubled = models(spark, sf001).unionByName(models(spark, sf001).limit(1))
+    inputs = (doubled, fc.monthly_normals(read_table(spark, sf001, "meteo_mensuelle")),
+              read_table(spark, sf001, "seuils_chauffage"))
+    with pytest.raises(PySparkException, match="more than one model"):
+        fc.annual_forecast(*inputs, [(2026, 0.0)]).collect()
