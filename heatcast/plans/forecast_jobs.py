@@ -10,14 +10,24 @@ from heatcast.operators import forecast as fc
 from heatcast.operators import trends as tr
 from heatcast.operators.consumption import mean_base_load
 from heatcast.plans.consumption_jobs import clean_rows, models as fit_models
-from heatcast.session import run_dir
+from heatcast.session import run_dir, shared_dir
 from heatcast.sinks import replace_table
 from heatcast.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, materialize: bool = False):
+    """Models, monthly normals and thresholds.
+
+    With ``materialize`` the two aggregates (at most one row per department,
+    and per department and month) are checkpointed to the shared folder, so
+    a job that uses them twice scans the large tables once.
+    """
     normals = fc.monthly_normals(read_table(spark, data_dir, "meteo_mensuelle"))
-    return fit_models(spark, data_dir), normals, read_table(spark, data_dir, "seuils_chauffage")
+    models = fit_models(spark, data_dir)
+    if materialize:
+        shared_dir(spark)
+        normals, models = normals.checkpoint(), models.checkpoint()
+    return models, normals, read_table(spark, data_dir, "seuils_chauffage")
 
 
 def project_sensitivity(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
@@ -53,7 +63,7 @@ def annual_forecast(spark: SparkSession, data_dir: str, year: int = 2026, offset
     total; they are written with their missing months to
     ``report_dir/departements_incomplets`` (a fresh run folder by default).
     """
-    models, normals, thresholds = _inputs(spark, data_dir)
+    models, normals, thresholds = _inputs(spark, data_dir, materialize=True)
     report_dir = report_dir or run_dir(spark, "annual_forecast")
     replace_table(fc.forecast_gaps(models, normals), f"{report_dir}/departements_incomplets")
     return (fc.annual_forecast(models, normals, thresholds, [(year, offset)])
