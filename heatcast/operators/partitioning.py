@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkNotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+
+
+def cluster_cores(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism, or None where the session does not expose it."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except (AttributeError, PySparkNotImplementedError):
+        return None
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -11,9 +20,14 @@ def spread(df: DataFrame) -> DataFrame:
     A landed file written as one row group is read by one task, and the
     daily arrays would then expand in that task alone.  Scans that already
     have at least as many partitions as cores are returned unchanged, so
-    large inputs get no extra shuffle.
+    large inputs get no extra shuffle.  Sessions without access to partition
+    counts (Spark Connect) leave the input as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = cluster_cores(df.sparkSession)
+    if cores is None:
+        return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        return df
+    return df.repartition(cores) if partitions < cores else df

@@ -66,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         path = tempfile.mkdtemp(prefix="heatcast-")
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set(STORE_CONF, path)

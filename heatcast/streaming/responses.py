@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from heatcast.operators.partitioning import cluster_cores
 from heatcast.operators.responses import mean_from_micro, micro_units, reject_reason
 from heatcast.schemas import RESPONSE_SCHEMA
 from heatcast.streaming.changelog import batch_writer, latest_rows
@@ -78,7 +79,8 @@ def station_monthly_state(stream: DataFrame) -> DataFrame:
     monthly means are computed: that step costs far more per answer than
     moving the answer, and a batch from few files arrives in few partitions.
     """
-    cores = stream.sparkSession.sparkContext.defaultParallelism
+    spark = stream.sparkSession
+    cores = cluster_cores(spark) or int(spark.conf.get("spark.sql.shuffle.partitions"))
     usable = (stream.filter(reject_reason().isNull())
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.col("body.daily.time").alias("d"), F.col("body.daily.temperature_2m_mean").alias("t"),
