@@ -167,17 +167,45 @@ def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame
     half to even.  Settings are expanded per department row, so many years
     and offsets cost one pass.
     """
+    expanded = _complete_departments(models, normals, thresholds).select("*", F.inline(settings_array(settings)))
+    return expanded.select("code_departement", F.col("annee").cast("int"), F.col("decalage").cast("double"),
+                           round_half_even(annual_total(), 0).alias("conso_totale_MWh"))
+
+
+def _complete_departments(models: DataFrame, normals: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Modelled departments with stored weather in all 12 months, with normals and threshold."""
     per_dep = _with_threshold(unique_models(models).join(normals_by_department(normals), "code_departement",
                                                          "inner"),
                               thresholds, "code_departement")
-    complete = per_dep.filter(F.size("mois_normaux") == 12)
-    expanded = complete.select("*", F.inline(settings_array(settings)))
+    return per_dep.filter(F.size("mois_normaux") == 12)
+
+
+def annual_total() -> Column:
+    """Unrounded sum over the 12 months (in month order) of heating + base, for columns annee and decalage."""
     month_total = (heating_sql(sensitivity_sql("annee"), "seuil", "m.normal", "decalage",
                                days_sql("annee", "m.mois"))
                    + " + " + base_load_sql("annee"))
-    total = F.expr(f"aggregate(mois_normaux, 0.0D, (acc, m) -> acc + ({month_total}))")
-    return expanded.select("code_departement", F.col("annee").cast("int"), F.col("decalage").cast("double"),
-                           round_half_even(total, 0).alias("conso_totale_MWh"))
+    return F.expr(f"aggregate(mois_normaux, 0.0D, (acc, m) -> acc + ({month_total}))")
+
+
+def forecast_backtest(models: DataFrame, normals: DataFrame, thresholds: DataFrame,
+                      clean: DataFrame) -> DataFrame:
+    """Annual forecast at normal temperatures beside observed consumption, per department and year.
+
+    Years are those with observed heating and base consumption in the clean
+    rows (summed over a department-year's rows); the forecast uses the same
+    models and normals as the annual forecast, offset 0.  The relative
+    error is null when the observed total is 0.
+    """
+    total = F.col("conso_usages_thermosensibles_MWh") + F.col("conso_usages_non_thermosensibles_MWh")
+    observed = (clean.filter(total.isNotNull()).groupBy("code_departement", "annee")
+                .agg(F.sum(total).alias("observe_MWh")))
+    rows = (_complete_departments(models, normals, thresholds).join(observed, "code_departement", "inner")
+            .withColumn("decalage", F.lit(0.0)))
+    predicted = round_half_even(annual_total(), 0)
+    return rows.select("code_departement", F.col("annee").cast("int"), predicted.alias("prevu_MWh"),
+                       "observe_MWh", (predicted - F.col("observe_MWh")).alias("ecart_MWh"),
+                       F.try_divide(predicted - F.col("observe_MWh"), F.col("observe_MWh")).alias("ecart_relatif"))
 
 
 def national_forecast(forecast: DataFrame, settings: list[tuple[int, float]] | None = None) -> DataFrame:

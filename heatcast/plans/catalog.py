@@ -91,6 +91,9 @@ JOBS = {
                                  "code_departement string, has_model boolean, months_with_weather int, "
                                  "statut string"),
     "forecast_gaps": (fj.forecast_gaps, "code_departement string, mois int"),
+    "forecast_backtest": (fj.forecast_backtest,
+                          "code_departement string, annee int, prevu_MWh double, observe_MWh double, "
+                          "ecart_MWh double, ecart_relatif double"),
     "forecast_map": (fj.forecast_map, "code string, nom string, conso_totale_MWh double, libelle string"),
     "monthly_estimate_mean_base": (fj.monthly_estimate_mean_base,
                                    "code_departement string, mois int, conso_thermo double, "

@@ -95,6 +95,12 @@ def forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_gaps(models, normals)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual forecast at normal temperatures beside observed consumption per department and year."""
+    models, normals, thresholds = _inputs(spark, data_dir)
+    return fc.forecast_backtest(models, normals, thresholds, clean_rows(spark, data_dir))
+
+
 def forecast_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: model present, months with weather, forecast status."""
     models, normals, _ = _inputs(spark, data_dir)
