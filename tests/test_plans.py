@@ -26,7 +26,7 @@ def test_no_python_evaluation(spark, sf001):
 
 
 def test_weather_scan_reads_only_needed_columns(spark, sf001):
-    text = plan(fj.annual_forecast(spark, sf001))
+    text = plan(fj.forecast_scenario_grid(spark, sf001))
     weather_scans = [line for line in text.splitlines() if "meteo_mensuelle" in line]
     assert weather_scans
     for line in weather_scans:
@@ -76,3 +76,8 @@ def test_drilldown_reads_one_department(spark, sf001):
     text = plan(fj.department_drilldown(spark, sf001))
     scans = [line for line in text.splitlines() if "FileScan" in line and "meteo_mensuelle" in line]
     assert scans and all("EqualTo(departement,59)" in line or "In(departement" in line for line in scans)
+
+
+def test_flagship_reads_its_checkpointed_inputs(spark, sf001):
+    final = plan(fj.annual_forecast(spark, sf001)).split("== Initial Plan ==")[0]
+    assert "meteo_mensuelle" not in final and "conso_departements" not in final
