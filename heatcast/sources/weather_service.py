@@ -85,7 +85,7 @@ def _fetch_partition(transport: Transport, run_id: str, max_attempts: int, pause
                     out.append({"fetch_id": _attempt_id(run_id, req.code_insee, year, attempt),
                                 "departement": req.departement, "code_insee": req.code_insee,
                                 "annee": year, "attempt": attempt,
-                                "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                                "fetched_at": pd.Timestamp.now(tz="UTC"),
                                 "http_status": status, "error": error,
                                 "body_json": text if status == 200 else None})
                     if ok:

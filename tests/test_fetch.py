@@ -46,3 +46,21 @@ def test_every_attempt_is_landed(spark):
     verdicts = {(r.code_insee, r.valid) for r in validation_report(landed).collect()}
     assert ("good", True) in verdicts and ("bad", False) in verdicts and ("empty", True) in verdicts
     assert landed.filter("code_insee = 'good'").first().body.daily.temperature_2m_mean == [1.5, None]
+
+
+def test_fetch_times_are_utc_whatever_the_session_zone(spark):
+    import datetime
+    reqs = spark.createDataFrame(
+        [("04", "good", 4.0, 0.0, "2025-01-01", "2025-12-31", "temperature_2m_mean,sunshine_duration", "Europe/Paris")],
+        "departement string, code_insee string, latitude double, longitude double, start_date string, "
+        "end_date string, daily string, timezone string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        landed = fetch_with_retry(reqs, transport=FlakyArchive(), run_id="tz", pause_s=0, retry_pause_s=0,
+                                  partitions=1)
+        epoch = landed.selectExpr("unix_timestamp(fetched_at) AS s").first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    now = datetime.datetime.now(datetime.timezone.utc).timestamp()
+    assert abs(epoch - now) < 600
