@@ -7,7 +7,8 @@ request table is spread over ``partitions`` tasks, which bounds how many
 requests run at once; within a task calls are paced by ``pause_s``.
 
 Answers are returned as JSON text and parsed in the JVM with the declared
-body schema.  Attempt ids are a hash of (run, station, year, attempt), so a
+body schema; the text is kept (``raw_body``) only for answers that fail to
+parse, so a malformed answer is never lost.  Attempt ids are a hash of (run, station, year, attempt), so a
 task re-run after a lost executor produces the same ids; landing through
 Spark's writer commits one attempt's output per task.
 
@@ -26,6 +27,7 @@ from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
 
 from heatcast.schemas import BODY_SCHEMA
 
@@ -106,14 +108,20 @@ def fetch_with_retry(requests: DataFrame, transport: Transport | None = None, ru
 
     ``requests`` has departement, code_insee, latitude, longitude,
     start_date, end_date, daily and timezone.  The result has the landed
-    answers' schema (body parsed into a struct).
+    answers' schema (body parsed into a struct) plus ``raw_body``.
     """
     transport = transport or http_transport()
     run_id = run_id or time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     raw = requests.repartition(partitions).mapInPandas(
         _fetch_partition(transport, run_id, max_attempts, pause_s, retry_pause_s), LANDED_SCHEMA)
-    return raw.select("fetch_id", "departement", "code_insee", "annee", "attempt", "fetched_at",
-                      "http_status", "error", F.from_json("body_json", BODY_SCHEMA).alias("body"))
+    with_corrupt = T.StructType(BODY_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
+    parsed = raw.withColumn("p", F.from_json("body_json", with_corrupt,
+                                             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
+    ok = F.col("p").isNotNull() & F.col("p._corrupt").isNull()
+    body = F.when(ok, F.struct(*[F.col(f"p.{f.name}").alias(f.name) for f in BODY_SCHEMA.fields]))
+    return parsed.select("fetch_id", "departement", "code_insee", "annee", "attempt", "fetched_at",
+                         "http_status", "error", body.alias("body"),
+                         F.when(F.col("body_json").isNotNull() & ~ok, F.col("body_json")).alias("raw_body"))
 
 
 def land(answers: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from heatcast.sources.weather_service import fetch_with_retry
 
 class FlakyArchive:
     """Made-up archive for the test: station 'bad' always fails, 'slow' times out once,
-    'empty' first sends an answer without temperatures."""
+    'empty' first sends an answer without temperatures, 'broken' first sends truncated JSON."""
 
     def __init__(self):
         self.calls = {}
@@ -26,6 +26,8 @@ class FlakyArchive:
             return None, None, "ReadTimeout"
         if key == 3.0 and n == 1:
             return 200, json.dumps({"daily": {"time": [], "temperature_2m_mean": []}}), None
+        if key == 5.0 and n == 1:
+            return 200, '{"daily": {"time": ["2025-01-01"], ', None
         body = {"latitude": key, "longitude": 0.0, "timezone": "Europe/Paris",
                 "daily": {"time": ["2025-01-01", "2025-01-02"], "temperature_2m_mean": [1.5, None],
                           "sunshine_duration": [10.0, 20.0]}}
@@ -35,14 +37,18 @@ class FlakyArchive:
 def test_every_attempt_is_landed(spark):
     reqs = spark.createDataFrame(
         [(d, c, lat, 0.0, "2025-01-01", "2025-12-31", "temperature_2m_mean,sunshine_duration", "Europe/Paris")
-         for d, c, lat in [("01", "bad", 1.0), ("02", "slow", 2.0), ("03", "empty", 3.0), ("04", "good", 4.0)]],
+         for d, c, lat in [("01", "bad", 1.0), ("02", "slow", 2.0), ("03", "empty", 3.0), ("04", "good", 4.0),
+                           ("05", "broken", 5.0)]],
         "departement string, code_insee string, latitude double, longitude double, start_date string, "
         "end_date string, daily string, timezone string")
     landed = fetch_with_retry(reqs, transport=FlakyArchive(), run_id="test", pause_s=0, retry_pause_s=0,
                               partitions=2).cache()
     attempts = {r.code_insee: r.n for r in landed.groupBy("code_insee").agg(F.count("*").alias("n")).collect()}
-    assert attempts == {"bad": 3, "slow": 2, "empty": 2, "good": 1}
-    assert landed.select("fetch_id").distinct().count() == 8
+    assert attempts == {"bad": 3, "slow": 2, "empty": 2, "good": 1, "broken": 2}
+    assert landed.select("fetch_id").distinct().count() == 10
+    broken = landed.filter("code_insee = 'broken' AND attempt = 1").first()
+    assert broken.body is None and broken.raw_body.startswith('{"daily"')
+    assert landed.filter("raw_body IS NOT NULL").count() == 1
     verdicts = {(r.code_insee, r.valid) for r in validation_report(landed).collect()}
     assert ("good", True) in verdicts and ("bad", False) in verdicts and ("empty", True) in verdicts
     assert landed.filter("code_insee = 'good'").first().body.daily.temperature_2m_mean == [1.5, None]
