@@ -5,13 +5,14 @@ A file is loaded only if it exists and its header has a ``date`` column;
 rows are dated by the month in the file name, not by their own date field.
 Headers may differ between files, so files are grouped by header and each
 group is read with one CSV scan; only the first line of each file is read to
-learn its header.
+learn its header, with several files' first lines read at once.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -67,13 +68,16 @@ def scan_monthly_files(spark: SparkSession, folder: str, year: int) -> MonthlyFi
             by_month.setdefault(ym[1], []).append(path)
     groups: dict[tuple[str, ...], list[str]] = {}
     skipped = []
+    wanted = [p for m in sorted(by_month) for p in by_month[m]]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = dict(zip(wanted, pool.map(lambda path: header_of(spark, path), wanted)))
     for month in range(1, 13):
         paths = by_month.get(month)
         if not paths:
             skipped.append((year, month, "absent"))
             continue
         for path in paths:
-            header = header_of(spark, path)
+            header = headers[path]
             if "date" not in header:
                 skipped.append((year, month, "no_date_column"))
                 continue
