@@ -44,6 +44,7 @@ def test_export_columns_bound_by_header(spark):
 
 
 def test_partition_overwrite_keeps_other_months(spark):
+    # Made-up monthly rows for the test.
     table = os.path.join(fresh(), "meteo")
     ensure_partitioned_table(spark, table, WEATHER_SCHEMA)
     ensure_partitioned_table(spark, table, WEATHER_SCHEMA)
@@ -57,6 +58,7 @@ def test_partition_overwrite_keeps_other_months(spark):
 
 
 def test_monthly_files_both_namings(spark):
+    # Made-up monthly files for the test: one per naming style, and one without a date column.
     folder = fresh()
     with open(os.path.join(folder, "2022-01-open-meteo.csv"), "w") as f:
         f.write("date,departement,temperature,ensoleillement\n2022-01-01,59,3.25,1000.00\n2022-01-01,1,,\n")
