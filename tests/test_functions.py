@@ -79,3 +79,27 @@ def test_period_filter_and_sorted_series(spark):
                                "annee int, mois int, v double")
     assert filter_period(df, 2020, 1).count() == 2 and filter_period(df, 2020).count() == 3
     assert [r.v for r in sorted_series(df, ["annee", "mois"], descending=["v"]).collect()] == [5.0, 3.0, 1.0, None]
+
+
+def _label(v):
+    """The label rule written directly in Python with exact decimals."""
+    from decimal import ROUND_HALF_EVEN, Decimal
+    if v is None:
+        return "Données manquantes"
+    d = Decimal(repr(v))
+    if v >= 1e6:
+        return f"{(d / Decimal(1_000_000)).quantize(Decimal('0.01'), ROUND_HALF_EVEN)} TWh"
+    if v >= 1e3:
+        return f"{(d / Decimal(1_000)).quantize(Decimal('1'), ROUND_HALF_EVEN)} GWh"
+    whole = int(d)  # truncates toward zero
+    return f"{whole:,}".replace(",", " ") + " MWh"
+
+
+def test_energy_label_against_python_rule(spark):
+    import random
+    rng = random.Random(5)
+    values = [float(rng.randint(-50_000, 5_000_000)) for _ in range(400)]
+    values += [999.0, 1000.0, 999_499.0, 999_500.0, 1_000_000.0, 1_005_000.0, 1_015_000.0, 2_500.0, 3_500.0,
+               -999.0, -1000.0, -1_234_567.0, 0.0, 999.9, -0.5]
+    got = one(spark, energy_label(F.col("v")), [(v,) for v in values], "v double")
+    assert got == [_label(v) for v in values]
