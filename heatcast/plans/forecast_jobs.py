@@ -10,7 +10,7 @@ from heatcast.operators import forecast as fc
 from heatcast.operators import trends as tr
 from heatcast.operators.consumption import mean_base_load
 from heatcast.plans.consumption_jobs import clean_rows, models as fit_models
-from heatcast.session import run_dir, shared_dir
+from heatcast.session import ensure_checkpoint_dir, run_dir
 from heatcast.sinks import replace_table
 from heatcast.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _inputs(spark: SparkSession, data_dir: str, materialize: bool = False):
     normals = fc.monthly_normals(read_table(spark, data_dir, "meteo_mensuelle"))
     models = fit_models(spark, data_dir)
     if materialize:
-        shared_dir(spark)
+        ensure_checkpoint_dir(spark)
         normals, models = normals.checkpoint(), models.checkpoint()
     return models, normals, read_table(spark, data_dir, "seuils_chauffage")
 

@@ -14,6 +14,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 STORE_CONF = "heatcast.store.dir"
@@ -74,6 +75,17 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: if Spark has no checkpoint folder
+    yet, use ``checkpoints/`` under the shared folder (only when unset)."""
+    try:
+        context = spark.sparkContext
+    except (AttributeError, PySparkNotImplementedError):
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from heatcast.operators.partitioning import spread
-from heatcast.session import STORE_CONF, run_dir, shared_dir
+from heatcast.session import STORE_CONF, ensure_checkpoint_dir, run_dir, shared_dir
 
 
 def test_shared_dir_prefers_the_store_setting(spark, tmp_path):
@@ -27,3 +27,10 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(0, 1000, 1, cores * 2)
     assert spread(wide).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+
+
+def test_existing_checkpoint_folder_is_kept(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    ensure_checkpoint_dir(spark)
+    assert spark.sparkContext.getCheckpointDir() == before
+    assert spark.range(10).checkpoint().count() == 10
