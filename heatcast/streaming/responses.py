@@ -49,10 +49,11 @@ DAYS_SQL = f"""transform(arrays_zip(d, t, s), x -> named_struct(
     's', {micro_units('x.s')}))"""
 
 # Then per month present: exact sums and counts, and the rounded means.
+# ``{days}`` is the column holding the array built by DAYS_SQL.
 MONTHLY_MEANS_SQL = f"""transform(
-    filter(array_distinct(transform(j, x -> x.m)), m -> m IS NOT NULL),
+    filter(array_distinct(transform({{days}}, x -> x.m)), m -> m IS NOT NULL),
     m -> aggregate(
-        filter(j, x -> x.m = m),
+        filter({{days}}, x -> x.m = m),
         named_struct('ts', 0L, 'tn', 0L, 'ss', 0L, 'sn', 0L),
         (acc, x) -> named_struct(
             'ts', acc.ts + coalesce(x.t, 0L), 'tn', acc.tn + IF(x.t IS NULL, 0L, 1L),
@@ -63,13 +64,13 @@ MONTHLY_MEANS_SQL = f"""transform(
             'ensoleillement', {mean_from_micro('acc.ss', 'acc.sn')})))"""
 
 
-def monthly_means(days: Column) -> Column:
-    """Per-answer monthly means from the ``j`` array of days (see ``DAYS_SQL``).
+def monthly_means(days: str = "j") -> Column:
+    """Per-answer monthly means from the array column ``days`` built by ``DAYS_SQL``.
 
     Works inside one row (no shuffle), with the same exact sums and rounding
     as the batch computation, so both give the same values.
     """
-    return F.expr(MONTHLY_MEANS_SQL)
+    return F.expr(MONTHLY_MEANS_SQL.format(days=days))
 
 
 def station_monthly_state(stream: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def station_monthly_state(stream: DataFrame) -> DataFrame:
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.expr(DAYS_SQL).alias("j"))
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
-                      monthly_means(F.col("j")).alias("mois")))
+                      monthly_means("j").alias("mois")))
     return (usable.groupBy("code_insee", "annee")
             .agg(F.max_by(F.struct("departement", "mois"), F.struct("fetched_at", "fetch_id")).alias("r"))
             .select("code_insee", "annee", F.col("r.departement").alias("departement"),

@@ -13,7 +13,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from heatcast.operators.responses import station_monthly
 from heatcast.schemas import RESPONSE_SCHEMA
-from heatcast.streaming.responses import MONTHLY_MEANS_SQL, DAYS_SQL
+from heatcast.streaming.responses import DAYS_SQL, monthly_means
 
 
 def expected_mean(values):
@@ -65,6 +65,6 @@ def test_stream_monthly_expression_is_exact(spark):
                              F.col("body.daily.temperature_2m_mean").alias("t"),
                              F.col("body.daily.sunshine_duration").alias("s"))
               .select("code_insee", F.expr(DAYS_SQL).alias("j"))
-              .select("code_insee", F.inline(F.expr(MONTHLY_MEANS_SQL))))
+              .select("code_insee", F.inline(monthly_means("j"))))
     got = {(r.code_insee, r.date.month): (r.temperature, r.ensoleillement) for r in months.collect()}
     assert got == want
