@@ -159,25 +159,38 @@ def settings_array(settings: list[tuple[int, float]]) -> Column:
 
 
 def annual_forecast(models: DataFrame, normals: DataFrame, thresholds: DataFrame,
-                    settings: list[tuple[int, float]]) -> DataFrame:
+                    settings: list[tuple[int, float]], on_missing: str = "skip") -> DataFrame:
     """Annual total per department and setting: (code_departement, annee, decalage, conso_totale_MWh).
 
-    Only departments with stored weather in all 12 months get a total; the
-    12 monthly figures are summed unrounded in month order, then rounded
-    half to even.  Settings are expanded per department row, so many years
-    and offsets cost one pass.
+    Only departments with stored weather in all 12 months get a total; with
+    ``on_missing="raise"`` a modelled department lacking a month fails the
+    query instead of being left out.  The 12 monthly figures are summed
+    unrounded in month order, then rounded half to even.  Settings are
+    expanded per department row, so many years and offsets cost one pass.
     """
-    expanded = _complete_departments(models, normals, thresholds).select("*", F.inline(settings_array(settings)))
+    if on_missing not in ("skip", "raise"):
+        raise ValueError("on_missing must be 'skip' or 'raise'")
+    complete = _complete_departments(models, normals, thresholds, strict=on_missing == "raise")
+    expanded = complete.select("*", F.inline(settings_array(settings)))
     return expanded.select("code_departement", F.col("annee").cast("int"), F.col("decalage").cast("double"),
                            round_half_even(annual_total(), 0).alias("conso_totale_MWh"))
 
 
-def _complete_departments(models: DataFrame, normals: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Modelled departments with stored weather in all 12 months, with normals and threshold."""
+def _complete_departments(models: DataFrame, normals: DataFrame, thresholds: DataFrame,
+                          strict: bool = False) -> DataFrame:
+    """Modelled departments with stored weather in all 12 months, with normals and threshold.
+
+    With ``strict`` a modelled department with fewer months fails the query.
+    """
     per_dep = _with_threshold(unique_models(models).join(normals_by_department(normals), "code_departement",
-                                                         "inner"),
+                                                         "left"),
                               thresholds, "code_departement")
-    return per_dep.filter(F.size("mois_normaux") == 12)
+    months = F.coalesce(F.size("mois_normaux"), F.lit(0))
+    if strict:
+        missing = F.raise_error(F.concat(F.lit("no stored weather for some month of department "),
+                                         F.col("code_departement")))
+        return per_dep.filter(F.when(months < 12, missing).otherwise(F.lit(True)))
+    return per_dep.filter(months == 12)
 
 
 def annual_total() -> Column:

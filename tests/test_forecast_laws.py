@@ -87,3 +87,19 @@ def test_duplicate_models_fail_the_forecast(spark, sf001):
               read_table(spark, sf001, "seuils_chauffage"))
     with pytest.raises(PySparkException, match="more than one model"):
         fc.annual_forecast(*inputs, [(2026, 0.0)]).collect()
+
+
+def test_strict_forecast_fails_on_missing_months(spark, odd):
+    from pyspark.errors import PySparkException
+    inputs = (models(spark, odd), fc.monthly_normals(read_table(spark, odd, "meteo_mensuelle")),
+              read_table(spark, odd, "seuils_chauffage"))
+    gaps = fc.forecast_gaps(inputs[0], inputs[1]).count()
+    if gaps:
+        with pytest.raises(PySparkException, match="no stored weather"):
+            fc.annual_forecast(*inputs, [(2026, 0.0)], on_missing="raise").collect()
+    normals = inputs[1]
+    complete = normals.groupBy("departement").count().filter("count = 12").select("departement")
+    full = (inputs[0].join(complete.withColumnRenamed("departement", "code_departement"), "code_departement"),
+            normals, inputs[2])
+    strict = fc.annual_forecast(*full, [(2026, 0.0)], on_missing="raise").collect()
+    assert sorted(strict) == sorted(fc.annual_forecast(*full, [(2026, 0.0)]).collect())
