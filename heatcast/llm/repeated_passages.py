@@ -11,7 +11,7 @@ column by column, each round inserting one symbol of every context.  Anchors wit
 have their strings grouped by hash instead, so that no group must fit in one task.
 
 Null and short texts lose nothing.  Rows that share an id are taken as copies of one document, which do not repeat each
-other; rows without an id come last.  Extra columns are kept or never read.
+other.  Rows without an id lose nothing and count for nothing.  Extra columns are kept or never read.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from heatcast.session import ensure_checkpoint_dir
 
 LENGTH = 100
 ANCHOR = 24
+HALF = (LENGTH - ANCHOR) // 2
 BLOCK_CONTEXTS = 1500
 MOST_CONTEXTS = 5000
-LAST = (1 << 63) - 1
 
 
 def contexts_of(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -60,22 +60,21 @@ def contexts_of(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
             "text": text[first], "start": first - offsets[text[first]], "strings": strings}
 
 
-def suffix_classes(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every string of ``LENGTH`` symbols in a collection of texts, as (text, start, class); equal ones share a class.
+def suffix_classes(symbols: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of ``size`` symbols in a collection of texts, as (text, start, class); equal ones share a class.
 
     The transform starts with the texts' ends.  Each round puts one more symbol in front of every text's suffix: the
     new suffix belongs after all that start with smaller symbols, in the order of what follows.  Its common prefix with a
     neighbour is one longer than the least one between the places that both come from.
     """
-    sizes = np.diff(starts)
-    texts = np.argsort(-sizes, kind="stable")
-    sizes, ends = sizes[texts], starts[1:][texts]
-    number = len(sizes)
-    symbol = lambda count, length: np.where(sizes[:count] > length, symbols[np.maximum(ends[:count] - length - 1, 0)] + np.uint16(1),
-                                            0).astype(np.uint16)
-    transform, common, place = symbol(number, 0), np.zeros(number, np.int16), np.arange(number)
-    for length in range(1, int(sizes[0]) + 1 if number else 0):
-        active = int(np.searchsorted(-sizes, -length, side="right"))
+    lengths = np.diff(starts)
+    texts = np.argsort(-lengths, kind="stable")
+    lengths, ends = lengths[texts], starts[1:][texts]
+    number = len(lengths)
+    symbol = lambda count, done: np.where(lengths[:count] > done, symbols[np.maximum(ends[:count] - done - 1, 0)], 0)
+    transform, common, place = symbol(number, 0).astype(np.uint16), np.zeros(number, np.int16), np.arange(number)
+    for length in range(1, int(lengths[0]) + 1 if number else 0):
+        active = int(np.searchsorted(-lengths, -length, side="right"))
         order = np.argsort(transform, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
@@ -99,15 +98,50 @@ def suffix_classes(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
     order = np.argsort(transform, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    group, place, found = np.cumsum(common < LENGTH), np.arange(number), []
-    for length in range(1, int(sizes[0]) + 1 if number else 0):
-        active = int(np.searchsorted(-sizes, -length, side="right"))
+    group, place, found = np.cumsum(common < size), np.arange(number), []
+    for length in range(1, int(lengths[0]) + 1 if number else 0):
+        active = int(np.searchsorted(-lengths, -length, side="right"))
         place = rank[place[:active]]
-        if length >= LENGTH:
-            found.append((texts[:active], sizes[:active] - length, group[place]))
+        if length >= size:
+            found.append((texts[:active], lengths[:active] - length, group[place]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def anchors_in(data: np.ndarray, starts: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each context's anchor, and whether another context shares half of its surroundings.
+
+    A string reaches at least ``HALF`` bytes beyond its anchor on one side, so other contexts repeat nothing.
+    """
+    ranges, sizes = RangeHash(data), np.diff(starts)
+    text = np.repeat(np.arange(len(sizes)), np.maximum(sizes - ANCHOR + 1, 0))
+    place = starts[text] + np.arange(len(text)) - np.searchsorted(text, text)
+    hits = np.flatnonzero(ranges(place, place + ANCHOR).view(np.int64) == anchor[text])
+    _, first = np.unique(text[hits], return_index=True)
+    place = place[hits[first]]
+    shared = np.zeros(len(sizes), bool)
+    for begin, end in ((place, place + ANCHOR + HALF), (place - HALF, place + ANCHOR)):
+        fits = np.flatnonzero((begin >= starts[:-1]) & (end <= starts[1:]))
+        _, same, times = np.unique(ranges(begin[fits], end[fits]), return_inverse=True, return_counts=True)
+        shared[fits[times[same] > 1]] = True
+    return place, shared
+
+
+def repeats_among(contexts: pa.Table) -> pa.RecordBatch:
+    """Runs of repeated bytes in contexts (anchor, doc, start, bytes) that hold all contexts of their anchors."""
+    data, starts = text_bytes(contexts["bytes"].chunk(0))
+    anchor, doc, start = (contexts[c].to_numpy() for c in ("anchor", "doc", "start"))
+    place, shared = anchors_in(data, starts, anchor)
+    # An anchor is equal in all its contexts, so one symbol stands for it.
+    symbols = data.astype(np.uint16) + np.uint16(1)
+    symbols[place] = 257 + np.unique(anchor, return_inverse=True)[1]
+    kept = np.repeat(shared, np.diff(starts))
+    kept[place[:, None] + np.arange(1, ANCHOR)] = False
+    starts = np.concatenate([[0], np.cumsum(np.diff(starts)[shared] - ANCHOR + 1)])
+    text, inner, group = suffix_classes(symbols[kept], starts, LENGTH - ANCHOR + 1)
+    runs = later_runs(group, doc[shared][text], start[shared][text] + inner)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in runs], ["doc", "begin", "end"])
+
+
 def later_runs(group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs (doc, begin, end) of bytes covered by strings that are not the first of their group."""
     order = np.lexsort((start, doc, group))
@@ -122,23 +156,23 @@ def later_runs(group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[n
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs of repeated bytes as (doc, begin, end), for texts of (doc, text)."""
+    """Runs of repeated bytes as (doc, begin, end), for documents of (doc_id, text)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = contexts_of(*text_bytes(batch.column("text")))
-            doc = batch.column("doc").to_numpy()[found.pop("text")]
+            doc = batch.column("doc_id").to_numpy()[found.pop("text")]
             yield pa.RecordBatch.from_arrays([pa.array(doc), *(pa.array(x) for x in found.values())], ["doc", *found])
 
     scanned = texts.mapInArrow(scan, "doc long, anchor long, context long, start long, strings long")
     often = scanned.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     shared = scanned.join(often, "anchor").checkpoint()
     firsts = shared.groupBy("anchor", "context", "strings").agg(F.min(F.struct("doc", "start")).alias("first"),
-                                                                F.count("*").alias("times"))
+                                                                F.count("*").alias("times")).checkpoint()
     copies = (shared.join(firsts.where("times > 1").select("context", "first"), "context")
               .where("doc != first.doc or start != first.start")
               .select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
     various = firsts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    edges = (firsts.join(various, "anchor").groupBy(F.col("first.doc").alias("doc"))
+    edges = (firsts.join(various, "anchor").groupBy(F.col("first.doc").alias("doc_id"))
              .agg(F.collect_list(F.struct("anchor", (F.col("contexts") > MOST_CONTEXTS).alias("many"), "first.start", "strings"))
                   .alias("parts")))
 
@@ -149,7 +183,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
                 parts = batch.column("parts")
                 rows, parts = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy()), parts.flatten()
                 anchor, hot, start, strings = (parts.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                doc, begin = batch.column("doc").to_numpy()[rows], offsets[rows] + start
+                doc, begin = batch.column("doc_id").to_numpy()[rows], offsets[rows] + start
                 fits = (hot == many) & (begin + strings + LENGTH - 1 <= offsets[rows + 1])
                 anchor, start, strings, doc, begin = (x[fits] for x in (anchor, start, strings, doc, begin))
                 if many:
@@ -168,31 +202,24 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
-        def judged() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            data, starts = text_bytes(rows["bytes"].chunk(0))
-            text, inner, group = suffix_classes(data, starts)
-            runs = later_runs(group, rows["doc"].to_numpy()[text], rows["start"].to_numpy()[text] + inner)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in runs], ["doc", "begin", "end"])
-
         for batch in batches:
             anchor = batch.column("anchor").to_numpy()
             at = 0
             for edge in [*(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1), len(anchor)]:
                 if at == 0 and held and len(anchor) and held[-1].column("anchor")[-1].as_py() != anchor[0]:
                     if sum(x.num_rows for x in held) >= BLOCK_CONTEXTS:
-                        yield judged()
+                        yield repeats_among(pa.Table.from_batches(held).combine_chunks())
                         held = []
                 if edge - at >= BLOCK_CONTEXTS and edge < len(anchor):
                     held.append(batch.slice(at, edge - at))
-                    yield judged()
+                    yield repeats_among(pa.Table.from_batches(held).combine_chunks())
                     held, at = [], edge
             if at < len(anchor):
                 held.append(batch.slice(at))
         if held:
-            yield judged()
+            yield repeats_among(pa.Table.from_batches(held).combine_chunks())
 
-    placed = texts.join(edges, "doc")
+    placed = texts.join(edges, "doc_id")
     some = (placed.mapInArrow(cut(False), "anchor long, doc long, start long, bytes binary")
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, begin long, end long"))
     strings = placed.mapInArrow(cut(True), "string long, doc long, start long")
@@ -215,10 +242,9 @@ def covered(runs: list[dict] | None, size: int) -> tuple[np.ndarray, int]:
 
 def _with_runs(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.withColumn("_doc", F.coalesce("doc_id", F.lit(LAST)))
-    runs = repeated_runs(texts.select(F.col("_doc").alias("doc"), "text"))
-    runs = runs.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("begin", "end")).alias("_runs"))
-    return texts.join(runs, "_doc", "left").drop("_doc")
+    runs = repeated_runs(docs.select("doc_id", "text").where("doc_id is not null"))
+    runs = runs.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_runs"))
+    return docs.join(runs, "doc_id", "left").select(*docs.columns, "_runs")
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
