@@ -3,10 +3,12 @@
 A document's set holds its distinct shingles of consecutive words (A-Z lower-cased; a shorter text is one shingle).
 Its signature has ``CHUNKS * CHUNK`` symbols of 16 bits.  When two signatures differ in fewer than ``2 * CHUNKS``
 symbols, some chunk has at most one difference, so listing each chunk with each of its symbols masked finds every such
-pair.  At a similarity of 0.8 a pair exceeds that distance about once in 100,000.  Every link is confirmed on full sets.
+pair.  A pair with a similarity of 0.85 exceeds that distance about once in 50,000, one with exactly 0.8 about once in
+300.  Every link is confirmed on full sets.
 
-Equal sets are merged first.  In each bucket all sets are compared with one leader; only sets that are still in
-different components are then compared with each other, so a group of copies never turns into all its pairs.
+Equal sets are merged first.  Each set is then compared with a leader of its buckets.  Sets that share buckets form
+families; within a family, signatures are compared block by block, and only close pairs that are still in different
+components are written and confirmed.  So a group of copies never turns into all its pairs.
 
 Texts that are null or without words have an empty set and no links.  Repeated rows and repeated ids are rows of their
 own that share their set's component; extra columns are never read.  An empty table gives an empty result.
@@ -25,8 +27,9 @@ from heatcast.llm.components import components
 from heatcast.llm.words import Words, mix, pieces, words_of
 from heatcast.session import ensure_checkpoint_dir
 
-CHUNKS, CHUNK = 16, 5
+CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
+FAMILY_BLOCK = 1000
 _RANDOM = np.random.default_rng(11)
 _SEEDS = _RANDOM.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(1, 2**63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
@@ -113,6 +116,41 @@ def near_signatures(pairs: DataFrame, sets: DataFrame, most: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def across_components(placed: DataFrame, sets: DataFrame, most: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of one family that may be linked but are in different components.
+
+    ``placed`` has family, node and component.  A family of any size is cut into blocks that meet two at a time.
+    """
+    families = (placed.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"), F.min("component").alias("low"),
+                                             F.max("component").alias("high")).where("low < high").select("family", "blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = (placed.join(families, "family").withColumn("block", block).withColumn("other", other)
+           .join(sets.select("node", "signature", "n_shingles"), "node")
+           .groupBy("family", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+           .agg(F.collect_list(F.struct("node", "component", "n_shingles", "block", "signature")).alias("members")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                members = batch.column("members")[row].values
+                node, component, size, block = (members.field(i).to_numpy() for i in range(4))
+                marks = np.frombuffer(b"".join(members.field(4).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+                apart = batch.column("first")[row].as_py() != batch.column("second")[row].as_py()
+                for i in range(len(node) - 1):
+                    rest = slice(i + 1, None)
+                    near = component[rest] != component[i]
+                    near &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
+                    if apart:
+                        near &= block[rest] != block[i]
+                    near = np.flatnonzero(near) + i + 1
+                    near = near[(marks[near] != marks[i]).sum(axis=1) <= most]
+                    if len(near):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), node[i])), pa.array(node[near])], ["a", "b"])
+
+    return met.select("first", "second", "members").mapInArrow(run, "a long, b long")
+
+
 def full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """Full shingle sets of the given (node, doc_id) as (node, shingles)."""
 
@@ -140,23 +178,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     rows = described(docs, size).checkpoint()
     sets = (rows.where("node is not null").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")).checkpoint())
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                 F.first("signature").alias("signature")).checkpoint())
     buckets = masked_chunks(sets)
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    shared = buckets.join(leaders.drop("last"), "bucket").checkpoint()
+    shared = buckets.join(leaders.drop("last"), "bucket")
     mean = SYMBOLS * (1 - percent / 100)
     most = min(2 * CHUNKS - 1, int(mean + 4.5 * (mean * percent / 100) ** 0.5))
-    led = near_signatures(shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(),
-                          sets, most).groupBy("a").agg(F.min("b").alias("b")).checkpoint()
-    known = full_sets(docs, shared.select("node").distinct().join(sets, "node").select("node", "doc_id"), size).checkpoint()
-    links = confirmed(led, known, percent).checkpoint()
-    labels = components(links)
-    placed = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(apart.select("bucket"), "bucket")
-    across = (placed.toDF("bucket", "a", "own").join(placed.toDF("bucket", "b", "other"), "bucket").where("own < other")
-              .select("a", "b").distinct())
-    links = links.union(confirmed(near_signatures(across, sets, most), known, percent))
+    led = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct().checkpoint()
+    families = components(led).withColumnRenamed("component", "family")
+    known = full_sets(docs, families.join(sets, "node").select("node", "doc_id"), size).checkpoint()
+    nearest = near_signatures(led, sets, most).groupBy("a").agg(F.min("b").alias("b"))
+    links = confirmed(nearest, known, percent).checkpoint()
+    placed = (families.join(components(links), "node", "left")
+              .select("family", "node", F.coalesce("component", "node").alias("component")))
+    links = links.union(confirmed(across_components(placed, sets, most, percent), known, percent))
     return _component_ids(rows, components(links))
 
 
