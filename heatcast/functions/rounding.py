@@ -29,6 +29,16 @@ def round_half_up(c: Column | str, digits: int = 0) -> Column:
     return F.round(_col(c) * scale, 0) / scale + F.lit(0.0)
 
 
+def mean_half_up(c: Column | str, digits: int = 2) -> Column:
+    """Mean of an aggregated column, rounded half away from zero.
+
+    Values count to 6 decimals and are summed as decimals, so exact ties round
+    away from zero and the order of rows does not matter.
+    """
+    exact = _col(c).try_cast("decimal(18,6)")
+    return F.round(F.try_divide(F.sum(exact), F.count(exact)), digits).cast("double") + F.lit(0.0)
+
+
 def round_to_long(c: Column | str) -> Column:
     """Round half to even to a whole number, as BIGINT."""
     return F.rint(_col(c)).cast("bigint")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from heatcast.functions import days_in_month, pad_code, round_half_even, round_half_up, round_to_long
+from heatcast.functions import days_in_month, pad_code, round_half_even, mean_half_up, round_to_long
 from heatcast.operators.weather import monthly_climatology
 from heatcast.schemas import DEFAULT_THRESHOLD
 
@@ -299,7 +299,7 @@ def monthly_estimate_prorated(clean: DataFrame, weather: DataFrame,
     s = weather.select(F.year("date").alias("annee"), F.month("date").alias("mois"),
                        pad_code("departement").alias("code_departement"), "temperature")
     monthly = (s.groupBy("annee", "mois", "code_departement")
-               .agg(round_half_up(F.avg("temperature"), 2).alias("temperature"))
+               .agg(mean_half_up("temperature").alias("temperature"))
                .filter(F.col("temperature").isNotNull()))
     rows = clean.join(monthly, ["annee", "code_departement"], "inner")
     days = days_in_month(F.col("annee"), F.col("mois"))

@@ -15,18 +15,15 @@ have one decimal) rounds the same on every engine and partitioning.
 Scale: the daily arrays are the bulk of the table.  Monthly means explode
 each answer's days and aggregate them per answer and month; the partial
 aggregation folds an answer's ~365 days into 12 rows before any shuffle, so
-only small monthly rows move.  The counted answer of each station-year is
-found with a partial-aggregatable ``max`` (a station with a huge number of
-attempts still sends one row per partition) and its months are kept with a
-semi-join on ``fetch_id``, a key no group of rows can make hot.
+only small monthly rows move.  Each answer's months are then gathered in one
+row, and the counted answer of a station-year is picked among these rows with
+``max_by``, so the table is scanned and expanded once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from heatcast.operators.partitioning import spread
-
 REASONS = ["no_body", "no_daily", "no_temperature", "all_null_temperature", "unequal_lengths"]
 KEYS = ["fetch_id", "departement", "code_insee", "annee", "fetched_at"]
 # Daily values are summed as micro-units; NaN and infinities count as missing.
@@ -73,17 +70,11 @@ def rejected(responses: DataFrame) -> DataFrame:
 
 
 def usable(responses: DataFrame) -> DataFrame:
-    """Usable answers with their daily arrays as top-level columns.
-
-    Rejected answers are dropped and unused fields pruned before the rows
-    are spread (only when the scan is narrower than the cluster).
-    """
+    """Usable answers with their daily arrays as top-level columns."""
     daily = F.col("body.daily")
-    return spread(responses.filter(reject_reason().isNull())
-                  .select(*KEYS,
-                          daily.getField("time").alias("time"),
-                          daily.getField("temperature_2m_mean").alias("temperature"),
-                          daily.getField("sunshine_duration").alias("ensoleillement")))
+    return responses.filter(reject_reason().isNull()).select(
+        *KEYS, daily.getField("time").alias("time"), daily.getField("temperature_2m_mean").alias("temperature"),
+        daily.getField("sunshine_duration").alias("ensoleillement"))
 
 
 def _latest_first() -> Column:
@@ -135,14 +126,13 @@ def counted_daily(responses: DataFrame) -> DataFrame:
 
 
 def _answer_months(answers: DataFrame) -> DataFrame:
-    """Exact monthly micro-unit sums and counts per answer and month (before picking)."""
+    """Exact monthly micro-unit sums and counts per answer and month; days without a readable date have a null month."""
     days = answers.select(*KEYS, F.inline(F.arrays_zip(F.col("time").alias("jour"),
                                                        F.col("temperature").alias("t"),
                                                        F.col("ensoleillement").alias("s"))))
     days = days.selectExpr(*KEYS, "trunc(try_cast(jour AS DATE), 'MM') AS date",
                            f"{micro_units('t')} AS t", f"{micro_units('s')} AS s")
-    return (days.filter(F.col("date").isNotNull())
-            .groupBy(*KEYS, "date")
+    return (days.groupBy(*KEYS, "date")
             .agg(F.sum("t").alias("t_sum"), F.count("t").alias("t_n"),
                  F.sum("s").alias("s_sum"), F.count("s").alias("s_n")))
 
@@ -155,10 +145,11 @@ def station_monthly(responses: DataFrame, keep_exact: bool = False) -> DataFrame
     decimal means ``temperature_exacte`` and ``ensoleillement_exact``.
     A month whose days all lack temperature keeps its row with a null.
     """
-    months = _answer_months(usable(responses))
-    winners = (months.groupBy("code_insee", "annee").agg(F.max(_latest_first()).alias("w"))
-               .select(F.col("w.fetch_id").alias("fetch_id")))
-    counted = months.join(winners, "fetch_id", "left_semi")
+    month = F.struct("date", "t_sum", "t_n", "s_sum", "s_n")
+    answers = _answer_months(usable(responses)).groupBy(*KEYS).agg(F.collect_list(month).alias("months"))
+    counted = (answers.groupBy("code_insee", "annee")
+               .agg(F.max_by(F.struct("departement", "months"), _latest_first()).alias("r"))
+               .select("code_insee", "annee", "r.departement", F.inline("r.months")).filter("date IS NOT NULL"))
     cols = ["departement", "code_insee", "annee", "date",
             f"{mean_from_micro('t_sum', 't_n')} AS temperature",
             f"{mean_from_micro('s_sum', 's_n')} AS ensoleillement"]

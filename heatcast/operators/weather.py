@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from heatcast.functions import pad_code, round_half_up, month_label, month_start
+from heatcast.functions import pad_code, mean_half_up, month_label, month_start
 from heatcast.functions.codes import is_department
 
 
@@ -74,23 +74,23 @@ def weather_by_month_department(weather: DataFrame) -> DataFrame:
     """Mean temperature and sunshine per (annee, mois, departement), 2 decimals."""
     s = stored_weather(weather)
     return s.groupBy("annee", "mois", "departement").agg(
-        round_half_up(F.avg("temperature"), 2).alias("temperature_moyenne"),
-        round_half_up(F.avg("ensoleillement"), 2).alias("ensoleillement_moyen"),
+        mean_half_up("temperature").alias("temperature_moyenne"),
+        mean_half_up("ensoleillement").alias("ensoleillement_moyen"),
     )
 
 
 def national_monthly_temperature(weather: DataFrame) -> DataFrame:
     """Mean temperature per (annee, mois) over all stored rows, 2 decimals."""
     s = weather.select(F.year("date").alias("annee"), F.month("date").alias("mois"), "temperature")
-    return s.groupBy("annee", "mois").agg(round_half_up(F.avg("temperature"), 2).alias("temperature_moyenne"))
+    return s.groupBy("annee", "mois").agg(mean_half_up("temperature").alias("temperature_moyenne"))
 
 
 def weather_by_date_department(weather: DataFrame) -> DataFrame:
     """Mean temperature and sunshine per (date, departement), 2 decimals."""
     s = stored_weather(weather)
     return (s.groupBy("date", "departement")
-            .agg(round_half_up(F.avg("temperature"), 2).alias("temperature_moyenne"),
-                 round_half_up(F.avg("ensoleillement"), 2).alias("ensoleillement_moyen"))
+            .agg(mean_half_up("temperature").alias("temperature_moyenne"),
+                 mean_half_up("ensoleillement").alias("ensoleillement_moyen"))
             .withColumn("annee", F.year("date"))
             .withColumn("mois", F.month("date")))
 
@@ -104,7 +104,7 @@ def department_vs_national(weather: DataFrame, department: str, start: tuple[int
     from one aggregation, which Spark computes once and reuses.
     """
     s = stored_weather(month_window(weather, start, end))
-    per_dep = s.groupBy("date", "departement").agg(round_half_up(F.avg(metric), 2).alias("valeur"))
+    per_dep = s.groupBy("date", "departement").agg(mean_half_up(metric).alias("valeur"))
     national = per_dep.groupBy("date").agg(F.avg("valeur").alias("moyenne_nationale"))
     one = (per_dep.filter(F.col("departement") == department)
            .select("date", F.col("valeur").alias("valeur_departement")))

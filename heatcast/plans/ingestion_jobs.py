@@ -117,7 +117,7 @@ def monthly_files_export(spark: SparkSession, data_dir: str, year: int = 2024,
                          two_decimals("temperature", "temperature_exacte").alias("temperature"),
                          two_decimals("ensoleillement", "ensoleillement_exact").alias("ensoleillement"),
                          F.date_format("date", "yyyyMM").alias("ym"))
-    write_csv(out.repartition("ym"), path, sep=",", partition_by=["ym"])
+    write_csv(out.hint("rebalance", "ym"), path, sep=",", partition_by=["ym"])
     back = (spark.read.option("header", True).option("inferSchema", False)
             .schema("date string, departement string, code_insee string, temperature string, "
                     "ensoleillement string, ym string").csv(path))

@@ -1,5 +1,5 @@
 WITH v AS (
-    SELECT date, CASE WHEN length(departement) < 2 THEN lpad(departement, 2, '0') ELSE departement END AS departement, round(avg(temperature) * 100) / 100 + 0.0 AS valeur
+    SELECT date, CASE WHEN length(departement) < 2 THEN lpad(departement, 2, '0') ELSE departement END AS departement, sign(sum(CAST(round(temperature * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(temperature * 100) AS BIGINT))) + count(temperature)) // (2 * count(temperature))) / 100.0 AS valeur
     FROM meteo_mensuelle
     WHERE date BETWEEN DATE '2010-01-01' AND DATE '2015-12-31'
     GROUP BY 1, 2

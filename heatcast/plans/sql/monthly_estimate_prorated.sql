@@ -13,7 +13,7 @@ WITH clean AS (
 mt AS (
     SELECT CAST(year(date) AS INTEGER) AS annee, CAST(month(date) AS INTEGER) AS mois,
            CASE WHEN length(departement) < 2 THEN lpad(departement, 2, '0') ELSE departement END AS departement,
-           round(avg(temperature) * 100) / 100 + 0.0 AS t
+           sign(sum(CAST(round(temperature * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(temperature * 100) AS BIGINT))) + count(temperature)) // (2 * count(temperature))) / 100.0 AS t
     FROM meteo_mensuelle GROUP BY 1, 2, 3 HAVING avg(temperature) IS NOT NULL
 )
 SELECT c.annee, c.code_departement, mt.mois,

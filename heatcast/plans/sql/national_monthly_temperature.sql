@@ -1,3 +1,3 @@
 SELECT CAST(year(date) AS INTEGER) AS annee, CAST(month(date) AS INTEGER) AS mois,
-       round(avg(temperature) * 100) / 100 + 0.0 AS temperature_moyenne
+       sign(sum(CAST(round(temperature * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(temperature * 100) AS BIGINT))) + count(temperature)) // (2 * count(temperature))) / 100.0 AS temperature_moyenne
 FROM meteo_mensuelle GROUP BY 1, 2

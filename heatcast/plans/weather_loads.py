@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from heatcast.operators import responses as rs
 from heatcast.operators import stations as st
 from heatcast.schemas import WEATHER_COLUMNS, WEATHER_SCHEMA
-from heatcast.sinks import ensure_partitioned_table, overwrite_partitions, table_exists
+from heatcast.sinks import ensure_partitioned_table, overwrite_partitions, replace_table, table_exists
 
 
 @dataclass
@@ -30,10 +30,13 @@ class YearLoad:
 
 
 def new_monthly_rows(responses: DataFrame, year: int | None = None) -> DataFrame:
-    """Stored-table rows (plus ``annee``) from the counted answers, of ``year`` if given."""
+    """Stored-table rows (plus ``annee``) from the counted answers, of ``year`` if given.
+
+    Days outside an answer's year are left out, so a load never touches another year's months.
+    """
     if year is not None:
         responses = responses.filter(F.col("annee") == year)
-    monthly = rs.station_monthly(responses)
+    monthly = rs.station_monthly(responses).filter(F.year("date") == F.col("annee"))
     return monthly.select("date", "departement", "code_insee", "temperature", "ensoleillement",
                           F.date_format("date", "yyyyMM").alias("ym"),
                           F.current_timestamp().alias("loaded_at"), "annee")
@@ -54,16 +57,14 @@ def load_weather_year(spark: SparkSession, responses: DataFrame, table: str, yea
     answers = responses.filter(F.col("annee") == year)
     bad = rs.rejected(answers)
     if rejects:
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("annee").parquet(rejects))
+        replace_table(bad.drop("annee"), f"{rejects}/annee={year}")
     overwrite_partitions(new_monthly_rows(answers).select(*[f.name for f in WEATHER_SCHEMA.fields]),
                          table, "ym")
     missing = None
     if communes is not None:
         missing = st.missing_departments(st.select_stations(communes), answers, year)
         if report:
-            (missing.withColumn("annee", F.lit(year)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("annee").parquet(report))
+            replace_table(missing, f"{report}/annee={year}")
     return YearLoad(year, bad, missing)
 
 
@@ -83,9 +84,8 @@ def backfill_weather(spark: SparkSession, responses: DataFrame, table: str, ledg
                      rejects: str | None = None, stop_after: int | None = None) -> list[int]:
     """Load every landed year not yet in the ledger, as year loads oldest first would.
 
-    The pending years are loaded in one partition overwrite: where two
-    years supply the same ``ym``, only the later year's rows are kept, which
-    is what loading the years one after the other leaves.  The years are
+    The pending years are loaded in one partition overwrite; no two years
+    supply the same ``ym``.  The years are
     recorded in the ledger after the write commits; a run stopped before
     that repeats them on restart, which is safe because loads are
     idempotent.  ``stop_after`` loads at most that many years per call (to
@@ -103,8 +103,6 @@ def backfill_weather(spark: SparkSession, responses: DataFrame, table: str, ledg
         (rs.rejected(answers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("annee").parquet(rejects))
     rows = new_monthly_rows(answers)
-    last_year = F.max("annee").over(Window.partitionBy("ym"))
-    rows = rows.withColumn("_last", last_year).filter(F.col("annee") == F.col("_last"))
     ensure_partitioned_table(spark, table, WEATHER_SCHEMA, "ym")
     overwrite_partitions(rows.select(*[f.name for f in WEATHER_SCHEMA.fields]), table, "ym")
     (spark.createDataFrame([(y,) for y in pending], "annee int").withColumn("loaded_at", F.current_timestamp())

@@ -48,10 +48,10 @@ def ensure_partitioned_table(spark: SparkSession, path: str, schema: StructType,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "ym") -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; leave the others.
 
-    Rows are clustered by the partition column first so each partition is
-    written by few tasks as few files.
+    Rows are clustered by the partition column first, so a partition is written
+    as few files; adaptive execution splits one that is too large for a task.
     """
-    (df.repartition(partition_by).write.mode("overwrite")
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 

@@ -46,22 +46,24 @@ def http_transport(url: str = ARCHIVE_URL, timeout_s: float = 60.0) -> Transport
             with urllib.request.urlopen(full, timeout=timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, None, f"{exc.code} {exc.reason}"
+            return exc.code, None, f"{exc.code} {exc.reason}: {exc.read().decode('utf-8', 'replace')}"
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
     return get
 
 
 def answer_is_usable(text: str | None) -> bool:
-    """Whether an answer body has daily temperatures worth keeping (else retry)."""
-    if not text:
-        return False
+    """Whether an answer passes validation: daily arrays of one length, with some temperature (else retry)."""
     try:
-        daily = json.loads(text).get("daily") or {}
+        answer = json.loads(text or "null")
     except ValueError:
         return False
-    temps = daily.get("temperature_2m_mean") or []
-    return any(t is not None for t in temps)
+    daily = answer.get("daily") if isinstance(answer, dict) else None
+    if not isinstance(daily, dict):
+        return False
+    series = [daily.get(name) for name in ("time", "temperature_2m_mean", "sunshine_duration")]
+    return (all(isinstance(values, list) for values in series) and len({len(values) for values in series}) == 1
+            and any(t is not None for t in series[1]))
 
 
 def _attempt_id(run_id: str, code: str, year: int, attempt: int) -> int:
@@ -73,8 +75,8 @@ def _fetch_partition(transport: Transport, run_id: str, max_attempts: int, pause
                      retry_pause_s: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for req in batch.itertuples(index=False):
+                out = []
                 year = int(str(req.start_date)[:4])
                 params = {"latitude": req.latitude, "longitude": req.longitude,
                           "start_date": req.start_date, "end_date": req.end_date,
@@ -83,7 +85,7 @@ def _fetch_partition(transport: Transport, run_id: str, max_attempts: int, pause
                     status, text, error = transport(params)
                     ok = status == 200 and answer_is_usable(text)
                     if status == 200 and not ok and error is None:
-                        error = "empty or invalid answer (no temperature)"
+                        error = "unusable answer"
                     out.append({"fetch_id": _attempt_id(run_id, req.code_insee, year, attempt),
                                 "departement": req.departement, "code_insee": req.code_insee,
                                 "annee": year, "attempt": attempt,
@@ -94,10 +96,10 @@ def _fetch_partition(transport: Transport, run_id: str, max_attempts: int, pause
                         break
                     if attempt < max_attempts and retry_pause_s:
                         time.sleep(retry_pause_s)
+                yield pd.DataFrame(out, columns=[f.split()[0] for f in LANDED_SCHEMA.split(", ")]).astype(
+                    {"http_status": "Int64", "attempt": "int32", "annee": "int32"})
                 if pause_s:
                     time.sleep(pause_s)
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in LANDED_SCHEMA.split(", ")]).astype(
-                {"http_status": "Int64", "attempt": "int32", "annee": "int32"})
     return run
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from heatcast.sinks import table_exists
+
 
 def batch_writer(path: str):
     """``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``."""
@@ -19,7 +21,9 @@ def batch_writer(path: str):
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Per key, the row of the latest batch in the change log at ``path``."""
+    """Per key, the row of the latest batch in the change log at ``path``; with ``schema``, none before the first batch."""
+    if schema and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, batch_id bigint")

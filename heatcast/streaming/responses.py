@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from heatcast.operators.partitioning import cluster_cores
 from heatcast.operators.responses import mean_from_micro, micro_units, reject_reason
 from heatcast.schemas import RESPONSE_SCHEMA
 from heatcast.streaming.changelog import batch_writer, latest_rows
@@ -27,11 +26,11 @@ MONTHLY_SCHEMA = ("code_insee string, annee int, departement string, date date,
 
 def read_response_stream(spark: SparkSession, folder: str, pattern: str = "meteo_reponses*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Answers landing as Parquet files matching ``pattern`` in ``folder``."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", pattern)
+    """Answers landing in ``folder`` as Parquet files, or folders of part files, whose name matches ``pattern``."""
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def reject_counts(stream: DataFrame) -> DataFrame:
@@ -74,19 +73,11 @@ def monthly_means(days: str = "j") -> Column:
 
 
 def station_monthly_state(stream: DataFrame) -> DataFrame:
-    """Per (code_insee, annee): the latest usable answer's monthly means.
-
-    Usable answers of a micro-batch are spread over the cores before their
-    monthly means are computed: that step costs far more per answer than
-    moving the answer, and a batch from few files arrives in few partitions.
-    """
-    spark = stream.sparkSession
-    cores = cluster_cores(spark) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Per (code_insee, annee): the latest usable answer's monthly means."""
     usable = (stream.filter(reject_reason().isNull())
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.col("body.daily.time").alias("d"), F.col("body.daily.temperature_2m_mean").alias("t"),
                       F.col("body.daily.sunshine_duration").alias("s"))
-              .repartition(cores)
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",
                       F.expr(DAYS_SQL).alias("j"))
               .select("code_insee", "annee", "departement", "fetched_at", "fetch_id",

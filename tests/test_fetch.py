@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from heatcast.operators.responses import validation_report
-from heatcast.sources.weather_service import fetch_with_retry
+from heatcast.sources.weather_service import answer_is_usable, fetch_with_retry
 
 
 class FlakyArchive:
@@ -70,3 +70,11 @@ def test_fetch_times_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     now = datetime.datetime.now(datetime.timezone.utc).timestamp()
     assert abs(epoch - now) < 600
+
+
+def test_odd_answers_are_not_usable():
+    daily = {"time": ["2025-01-01"], "temperature_2m_mean": [1.0], "sunshine_duration": [2.0]}
+    assert answer_is_usable(json.dumps({"daily": daily}))
+    odd = [None, "", "null", "[]", '{"daily": []}', json.dumps({"daily": daily | {"time": []}}),
+           json.dumps({"daily": daily | {"sunshine_duration": None}}), json.dumps({"daily": daily | {"temperature_2m_mean": [None]}})]
+    assert not any(map(answer_is_usable, odd))

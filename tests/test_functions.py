@@ -103,3 +103,14 @@ def test_energy_label_against_python_rule(spark):
                -999.0, -1000.0, -1_234_567.0, 0.0, 999.9, -0.5]
     got = one(spark, energy_label(F.col("v")), [(v,) for v in values], "v double")
     assert got == [_label(v) for v in values]
+
+
+def test_exact_mean_rounds_ties_away_from_zero(spark):
+    from pyspark.sql import functions as F
+
+    from heatcast.functions import mean_half_up
+    rows = [("a", 1.00), ("a", 1.01), ("b", -1.00), ("b", -1.01), ("c", None), ("d", 1.00), ("d", 1.01), ("d", 1.00)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    for order in (df, df.orderBy(F.desc("x"))):
+        got = {r.k: r.m for r in order.groupBy("k").agg(mean_half_up("x").alias("m")).collect()}
+        assert got == {"a": 1.01, "b": -1.01, "c": None, "d": 1.0}

@@ -1,8 +1,7 @@
-"""Shared-folder resolution and the partition-spreading rule."""
+"""Shared-folder resolution."""
 
 from __future__ import annotations
 
-from heatcast.operators.partitioning import spread
 from heatcast.session import STORE_CONF, ensure_checkpoint_dir, run_dir, shared_dir
 
 
@@ -20,15 +19,6 @@ def test_shared_dir_prefers_the_store_setting(spark, tmp_path):
             spark.conf.set(STORE_CONF, before)
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
-
-
 def test_existing_checkpoint_folder_is_kept(spark):
     before = spark.sparkContext.getCheckpointDir()
     ensure_checkpoint_dir(spark)

@@ -62,3 +62,11 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf001):
     want_monthly = rs.station_monthly(answers).select("departement", "code_insee", "date", "temperature",
                                                       "ensoleillement")
     assert not compare_rows(rows_of(monthly.toPandas()), rows_of(want_monthly.toPandas()))
+
+
+def test_registered_streams_read_a_folder_of_part_files(spark, odd, tmp_path):
+    from heatcast.plans import streaming_jobs
+    read_table(spark, odd, "meteo_reponses").repartition(3).write.parquet(str(tmp_path / "meteo_reponses.parquet"))
+    for job in (streaming_jobs.payload_reject_stream, streaming_jobs.weather_payload_stream):
+        problems = compare_rows(rows_of(job(spark, str(tmp_path)).toPandas()), rows_of(job(spark, odd).toPandas()))
+        assert not problems, problems
