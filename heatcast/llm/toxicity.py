@@ -28,6 +28,7 @@ BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)
 WINDOW = 2
 MIN_TEXTS = 4
+DECAY = 1.0
 TOXIC = 0.7
 
 
@@ -133,6 +134,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, size: int = 8, ra
         for i in range(3):
             steps[i] = 0.9 * steps[i] + 0.1 * slopes[i]
             scales[i] = 0.99 * scales[i] + 0.01 * sizes[i]
+        vectors *= 1 - rate * DECAY
         vectors -= rate * steps[0] / (np.sqrt(scales[0]) + 1e-8)[:, None]
         softmax = softmax - rate * steps[1] / (np.sqrt(scales[1]) + 1e-8)
         bias -= rate * steps[2] / (np.sqrt(scales[2]) + 1e-8)
