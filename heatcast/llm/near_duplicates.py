@@ -7,8 +7,8 @@ pair.  A pair with a similarity of 0.85 exceeds that distance about once in 50,0
 300.  Every link is confirmed on full sets.
 
 Equal sets are merged first.  Each set is then compared with a leader of its buckets.  Sets that share buckets form
-families; within a family, signatures are compared block by block, and only close pairs that are still in different
-components are written and confirmed.  So a group of copies never turns into all its pairs.
+families; within a family, sets that are still in different components are compared block by block, first by size and
+signature, then in full.  Only links leave a block, so a group of copies never turns into all its pairs.
 
 Texts that are null or without words have an empty set and no links.  Repeated rows and repeated ids are rows of their
 own that share their set's component; extra columns are never read.  An empty table gives an empty result.
@@ -29,7 +29,7 @@ from heatcast.session import ensure_checkpoint_dir
 
 CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
-FAMILY_BLOCK = 1000
+FAMILY_BLOCK = 250
 _RANDOM = np.random.default_rng(11)
 _SEEDS = _RANDOM.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(1, 2**63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
@@ -116,8 +116,8 @@ def near_signatures(pairs: DataFrame, sets: DataFrame, most: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def across_components(placed: DataFrame, sets: DataFrame, most: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of one family that may be linked but are in different components.
+def links_across(placed: DataFrame, sets: DataFrame, known: DataFrame, most: int, percent: int) -> DataFrame:
+    """Links (a, b) within a family that join different components; ``known`` has the full sets.
 
     ``placed`` has family, node and component.  A family of any size is cut into blocks that meet two at a time.
     """
@@ -126,27 +126,34 @@ def across_components(placed: DataFrame, sets: DataFrame, most: int, percent: in
     block = F.pmod(F.xxhash64("node"), "blocks")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = (placed.join(families, "family").withColumn("block", block).withColumn("other", other)
-           .join(sets.select("node", "signature", "n_shingles"), "node")
+           .join(sets.select("node", "signature"), "node").join(known, "node")
            .groupBy("family", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-           .agg(F.collect_list(F.struct("node", "component", "n_shingles", "block", "signature")).alias("members")))
+           .agg(F.collect_list(F.struct("node", "component", "block", "signature", "shingles")).alias("members")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 members = batch.column("members")[row].values
-                node, component, size, block = (members.field(i).to_numpy() for i in range(4))
-                marks = np.frombuffer(b"".join(members.field(4).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+                node, component, block = (members.field(i).to_numpy().copy() for i in range(3))
+                marks = np.frombuffer(b"".join(members.field(3).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+                full = [x.values.to_numpy() for x in members.field(4)]
+                size = np.array([len(x) for x in full])
                 apart = batch.column("first")[row].as_py() != batch.column("second")[row].as_py()
+                found = []
                 for i in range(len(node) - 1):
-                    rest = slice(i + 1, None)
-                    near = component[rest] != component[i]
-                    near &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
+                    near = 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
+                    near &= (component != component[i]) & (np.arange(len(node)) > i)
                     if apart:
-                        near &= block[rest] != block[i]
-                    near = np.flatnonzero(near) + i + 1
-                    near = near[(marks[near] != marks[i]).sum(axis=1) <= most]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), node[i])), pa.array(node[near])], ["a", "b"])
+                        near &= block != block[i]
+                    near = np.flatnonzero(near)
+                    for j in near[(marks[near] != marks[i]).sum(axis=1) <= most]:
+                        if component[i] != component[j]:
+                            shared = len(np.intersect1d(full[i], full[j], assume_unique=True))
+                            if 100 * shared >= percent * (size[i] + size[j] - shared):
+                                found.append((node[i], node[j]))
+                                component[component == component[j]] = component[i]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["a", "b"])
 
     return met.select("first", "second", "members").mapInArrow(run, "a long, b long")
 
@@ -178,8 +185,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     rows = described(docs, size).checkpoint()
     sets = (rows.where("node is not null").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                 F.first("signature").alias("signature")).checkpoint())
+            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")).checkpoint())
     buckets = masked_chunks(sets)
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = buckets.join(leaders.drop("last"), "bucket")
@@ -192,7 +198,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = confirmed(nearest, known, percent).checkpoint()
     placed = (families.join(components(links), "node", "left")
               .select("family", "node", F.coalesce("component", "node").alias("component")))
-    links = links.union(confirmed(across_components(placed, sets, most, percent), known, percent))
+    links = links.union(links_across(placed, sets, known, most, percent))
     return _component_ids(rows, components(links))
 
 
