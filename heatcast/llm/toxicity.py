@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from heatcast.llm.words import Words, pieces, words_of
 
 SAMPLE_ROWS = 1000
-SAMPLE_BYTES = 6 << 20
+SAMPLE_BYTES = 5 << 20
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)
 WINDOW = 2
@@ -88,12 +88,16 @@ def highest(values: np.ndarray, starts: np.ndarray, missing: float) -> np.ndarra
 def common_buckets(bags: WordBags, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets in use by at least ``MIN_TEXTS`` texts, and each subword's place among them (the last: none of them)."""
     pairs = np.unique(owner * len(bags.sizes) + bags.token_word)
-    text, order = pairs // len(bags.sizes), np.argsort(bags.word, kind="stable")
-    size = bags.sizes[pairs % len(bags.sizes)]
-    first = (np.cumsum(bags.sizes) - bags.sizes)[pairs % len(bags.sizes)]
-    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    found = np.unique(np.repeat(text, size) * BUCKETS + bags.bucket[order[np.repeat(first, size) + inside]])
-    seen = np.flatnonzero(np.bincount(found % BUCKETS, minlength=BUCKETS) >= MIN_TEXTS)
+    order = np.argsort(bags.word, kind="stable")
+    begins, texts = np.cumsum(bags.sizes) - bags.sizes, np.zeros(BUCKETS, np.int64)
+    for part in range(16):  # a share of the texts at a time, to bound memory
+        own = pairs[pairs // len(bags.sizes) % 16 == part]
+        text, word = own // len(bags.sizes), own % len(bags.sizes)
+        size = bags.sizes[word]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        found = np.unique(np.repeat(text, size) * BUCKETS + bags.bucket[order[np.repeat(begins[word], size) + inside]])
+        texts += np.bincount(found % BUCKETS, minlength=BUCKETS)
+    seen = np.flatnonzero(texts >= MIN_TEXTS)
     place = np.full(BUCKETS, len(seen))
     place[seen] = np.arange(len(seen))
     return seen, place[bags.bucket]
