@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatcast.session import ensure_checkpoint_dir
+from heatcast.llm.stored import stored
 
 WORD_EDGE = "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"
 MOST_PASSES = 3
@@ -89,9 +89,8 @@ def mix(docs: DataFrame, weights: Sequence[float], most_passes: int = MOST_PASSE
 
 def sized(docs: DataFrame) -> DataFrame:
     """Row number, id, source and word count of every document, kept on shared storage."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    return (docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-            .withColumn("row", F.monotonically_increasing_id()))
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                              F.monotonically_increasing_id().alias("row")))
 
 
 def taken_words(docs: DataFrame, weights: Sequence[float], most_passes: int = MOST_PASSES) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatcast.llm.components import components
+from heatcast.llm.stored import stored
 from heatcast.llm.words import Words, mix, pieces, words_of
-from heatcast.session import ensure_checkpoint_dir
 
 CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
@@ -117,7 +117,7 @@ def near_signatures(pairs: DataFrame, sets: DataFrame, most: int) -> DataFrame:
 
 
 def links_across(placed: DataFrame, sets: DataFrame, known: DataFrame, most: int, percent: int) -> DataFrame:
-    """Links (a, b) within a family that join different components; ``known`` has the full sets.
+    """Components (a, b) that a link within their family joins; ``known`` has the full sets.
 
     ``placed`` has family, node and component.  A family of any size is cut into blocks that meet two at a time.
     """
@@ -128,21 +128,21 @@ def links_across(placed: DataFrame, sets: DataFrame, known: DataFrame, most: int
     met = (placed.join(families, "family").withColumn("block", block).withColumn("other", other)
            .join(sets.select("node", "signature"), "node").join(known, "node")
            .groupBy("family", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-           .agg(F.collect_list(F.struct("node", "component", "block", "signature", "shingles")).alias("members")))
+           .agg(F.collect_list(F.struct("component", "block", "signature", "shingles")).alias("members")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 members = batch.column("members")[row].values
-                node, component, block = (members.field(i).to_numpy().copy() for i in range(3))
-                marks = np.frombuffer(b"".join(members.field(3).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-                full = [x.values.to_numpy() for x in members.field(4)]
+                component, block = (members.field(i).to_numpy().copy() for i in range(2))
+                marks = np.frombuffer(b"".join(members.field(2).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+                full = [x.values.to_numpy() for x in members.field(3)]
                 size = np.array([len(x) for x in full])
                 apart = batch.column("first")[row].as_py() != batch.column("second")[row].as_py()
                 found = []
-                for i in range(len(node) - 1):
+                for i in range(len(size) - 1):
                     near = 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
-                    near &= (component != component[i]) & (np.arange(len(node)) > i)
+                    near &= (component != component[i]) & (np.arange(len(size)) > i)
                     if apart:
                         near &= block != block[i]
                     near = np.flatnonzero(near)
@@ -150,7 +150,7 @@ def links_across(placed: DataFrame, sets: DataFrame, known: DataFrame, most: int
                         if component[i] != component[j]:
                             shared = len(np.intersect1d(full[i], full[j], assume_unique=True))
                             if 100 * shared >= percent * (size[i] + size[j] - shared):
-                                found.append((node[i], node[j]))
+                                found.append((component[i], component[j]))
                                 component[component == component[j]] = component[i]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["a", "b"])
@@ -182,24 +182,24 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Component of every row of ``docs``: (doc_id, n_shingles, component_id), the smallest doc_id it reaches."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = described(docs, size).checkpoint()
-    sets = (rows.where("node is not null").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")).checkpoint())
+    rows = stored(described(docs, size))
+    sets = stored(rows.where("node is not null").groupBy("node")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     buckets = masked_chunks(sets)
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = buckets.join(leaders.drop("last"), "bucket")
     mean = SYMBOLS * (1 - percent / 100)
     most = min(2 * CHUNKS - 1, int(mean + 4.5 * (mean * percent / 100) ** 0.5))
-    led = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct().checkpoint()
-    families = components(led).withColumnRenamed("component", "family")
-    known = full_sets(docs, families.join(sets, "node").select("node", "doc_id"), size).checkpoint()
+    led = stored(shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+    families = stored(components(led).withColumnRenamed("component", "family"))
+    known = stored(full_sets(docs, families.join(sets, "node").select("node", "doc_id"), size))
     nearest = near_signatures(led, sets, most).groupBy("a").agg(F.min("b").alias("b"))
-    links = confirmed(nearest, known, percent).checkpoint()
-    placed = (families.join(components(links), "node", "left")
-              .select("family", "node", F.coalesce("component", "node").alias("component")))
-    links = links.union(links_across(placed, sets, known, most, percent))
-    return _component_ids(rows, components(links))
+    linked = components(confirmed(nearest, known, percent))
+    placed = stored(families.join(linked, "node", "left")
+                    .select("family", "node", F.coalesce("component", "node").alias("component")))
+    merged = components(links_across(placed, sets, known, most, percent)).toDF("component", "whole")
+    labels = placed.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    return _component_ids(rows, labels)
 
 
 def _component_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
