@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatcast.llm.stored import stored
 from heatcast.llm.words import Words, pieces, total, words_of
-from heatcast.session import ensure_checkpoint_dir
 
 STATES = 8
 OWN_CLASSES = 1 << 15
@@ -288,7 +288,6 @@ def score_documents(docs: DataFrame, counts: DataFrame, known: Lexicon, model: H
 
 def learn_and_score(spark: SparkSession, docs: DataFrame, training: DataFrame) -> DataFrame:
     """Train on ``training`` and score every row of ``docs``; see ``score_documents`` for the result."""
-    ensure_checkpoint_dir(spark)
-    counts = word_counts(training).checkpoint()
+    counts = stored(word_counts(training))
     known = lexicon(counts, training.count())
     return score_documents(docs, counts, known, train(training, known))

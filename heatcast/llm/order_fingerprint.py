@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatcast.session import ensure_checkpoint_dir
+from heatcast.llm.stored import stored
 
 SIGNATURES = 64
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
@@ -64,10 +64,9 @@ def next_documents(docs: DataFrame) -> DataFrame:
 
     Only ids, hashes and lengths are sorted.  Each sorted range is numbered by itself; a row a range links them.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     mark = F.struct("id", "hash", "n")
     slim = docs.select("id", "hash", F.char_length("text").alias("n")).distinct()
-    slim = (slim.repartitionByRange(F.desc("id"), F.desc("hash")).withColumn("part", F.spark_partition_id())).checkpoint()
+    slim = stored(slim.repartitionByRange(F.desc("id"), F.desc("hash")).withColumn("part", F.spark_partition_id()))
     ends = slim.groupBy("part").agg(F.max(mark).alias("top"))
     everything = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = ends.select("part", F.coalesce(F.lead("top").over(Window.orderBy("part")), F.first("top").over(everything)).alias("after"))
@@ -83,10 +82,9 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     The edited text ends in the beginning of the next document by descending id: as many characters as are replaced,
     a third of the text rounded down.  Rows of equal id and text are one document, and each gets its result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     key = F.xxhash64("id", "hash")
-    links = next_documents(texts).withColumn("key", key).withColumn("next_key", F.xxhash64("next_id", "next_hash")).checkpoint()
+    links = stored(next_documents(texts).withColumn("key", key).withColumn("next_key", F.xxhash64("next_id", "next_hash")))
     texts = texts.withColumn("key", key).select("key", "id", "text")
     cut = F.floor(F.col("n") / 3).cast("int")
     before = links.select(F.col("next_key").alias("key"), F.col("key").alias("taker"), cut.alias("cut"))
@@ -95,12 +93,12 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     length = F.char_length("text")
     edited = F.concat(F.left("text", length - F.floor(length / 3).cast("int")), F.col("tail"))
     both = texts.join(parts, "key").withColumn("edited", edited)
-    rows = both.select("key", "id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).checkpoint()
+    rows = stored(both.select("key", "id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")))
     forms = both.select("key", F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
                                                  F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("form"))
     prints = fingerprints(forms.select("key", "form.is_edited", "form.text").where("text != ''"), ["key", "is_edited"])
-    prints = prints.groupBy("key").agg(F.max(F.expr("if(is_edited, null, fingerprint)")).alias("fingerprint"),
-                                       F.max(F.expr("if(is_edited, fingerprint, null)")).alias("edited_fingerprint")).checkpoint()
+    prints = stored(prints.groupBy("key").agg(F.max(F.expr("if(is_edited, null, fingerprint)")).alias("fingerprint"),
+                                              F.max(F.expr("if(is_edited, fingerprint, null)")).alias("edited_fingerprint")))
     following = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
     own, other, after = (F.coalesce(c, F.lit("")) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
     return (rows.join(links.select("key", "next_key"), "key").join(prints, "key", "left").join(following, "next_key", "left")

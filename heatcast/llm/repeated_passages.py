@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatcast.llm.stored import stored
 from heatcast.llm.words import RangeHash, pieces, text_bytes
-from heatcast.session import ensure_checkpoint_dir
 
 LENGTH = 100
 ANCHOR = 24
@@ -165,9 +165,9 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     scanned = texts.mapInArrow(scan, "doc long, anchor long, context long, start long, strings long")
     often = scanned.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    shared = scanned.join(often, "anchor").checkpoint()
-    firsts = shared.groupBy("anchor", "context", "strings").agg(F.min(F.struct("doc", "start")).alias("first"),
-                                                                F.count("*").alias("times")).checkpoint()
+    shared = stored(scanned.join(often, "anchor"))
+    firsts = stored(shared.groupBy("anchor", "context", "strings").agg(F.min(F.struct("doc", "start")).alias("first"),
+                                                                       F.count("*").alias("times")))
     copies = (shared.join(firsts.where("times > 1").select("context", "first"), "context")
               .where("doc != first.doc or start != first.start")
               .select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
@@ -241,7 +241,6 @@ def covered(runs: list[dict] | None, size: int) -> tuple[np.ndarray, int]:
 
 
 def _with_runs(docs: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(docs.sparkSession)
     runs = repeated_runs(docs.select("doc_id", "text").where("doc_id is not null"))
     runs = runs.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_runs"))
     return docs.join(runs, "doc_id", "left").select(*docs.columns, "_runs")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatcast.session import ensure_checkpoint_dir
+from heatcast.llm.stored import stored
 
 SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 100
@@ -134,8 +134,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
     ``vectors`` has vec_id and embedding; every row is a candidate for all queries but its own.
     """
     spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = usable(vectors).checkpoint()
+    rows = stored(usable(vectors))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow().combine_chunks()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -150,8 +149,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     kind = rows.schema["embedding"].dataType.simpleString()
-    searched = (rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-                .mapInArrow(place, f"vec_id long, embedding {kind}, leaf long").checkpoint())
+    searched = stored(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+                      .mapInArrow(place, f"vec_id long, embedding {kind}, leaf long"))
     queries = rows.where(is_query)
     most = leaves_needed(searched, queries, tree, k, recall)
 
