@@ -85,15 +85,16 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     key = F.xxhash64("id", "hash")
     links = stored(next_documents(texts).withColumn("key", key).withColumn("next_key", F.xxhash64("next_id", "next_hash")))
-    texts = texts.withColumn("key", key).select("key", "id", "text")
+    # Both uses of the texts read the same two columns, so one shuffle of them serves both.
+    texts = texts.select(key.alias("key"), "text")
     cut = F.floor(F.col("n") / 3).cast("int")
     before = links.select(F.col("next_key").alias("key"), F.col("key").alias("taker"), cut.alias("cut"))
-    parts = (texts.select("key", "text").join(before, "key").groupBy("taker")
+    parts = (texts.join(before, "key").groupBy("taker")
              .agg(F.first(F.left("text", F.col("cut"))).alias("tail")).withColumnRenamed("taker", "key"))
     length = F.char_length("text")
     edited = F.concat(F.left("text", length - F.floor(length / 3).cast("int")), F.col("tail"))
     both = texts.join(parts, "key").withColumn("edited", edited)
-    rows = stored(both.select("key", "id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")))
+    rows = stored(both.select("key", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")))
     forms = both.select("key", F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
                                                  F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("form"))
     prints = fingerprints(forms.select("key", "form.is_edited", "form.text").where("text != ''"), ["key", "is_edited"])
@@ -101,7 +102,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
                                               F.max(F.expr("if(is_edited, fingerprint, null)")).alias("edited_fingerprint")))
     following = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
     own, other, after = (F.coalesce(c, F.lit("")) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
-    return (rows.join(links.select("key", "next_key"), "key").join(prints, "key", "left").join(following, "next_key", "left")
+    return (rows.join(links.select("key", "id", "next_key"), "key").join(prints, "key", "left").join(following, "next_key", "left")
             .select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", own.alias("fingerprint"),
                     other.alias("edited_fingerprint"), likeness(own, other).alias("near_edited"),
                     likeness(own, after).alias("near_next")))
