@@ -77,7 +77,7 @@ def mix(docs: DataFrame, weights: Sequence[float], most_passes: int = MOST_PASSE
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1)))))
     end = F.col("served") + F.col("pass") * F.col("source_size")
     due = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - end + F.col("size")))
-    served = (queued.withColumn("finish", F.least(F.lit(1.0), end / F.col("target"))).withColumn("size_", F.col("size"))
+    served = (queued.withColumn("finish", F.least(F.lit(1.0), F.try_divide(end, F.col("target")))).withColumn("size_", F.col("size"))
               .withColumn("size", due).where("pass = 0 or size > 0").drop("source", "_source", "served", "shuffled", "part")
               .withColumn("moment", F.coalesce(F.floor(F.col("finish") * RANGES), F.lit(RANGES))))
     total = docs.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("budget"))

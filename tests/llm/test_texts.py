@@ -130,6 +130,14 @@ def test_mix_meets_its_targets(spark, odd_texts):
     assert mixing.taken_words(docs.where("false"), (5, 2, 1)).count() == 0
 
 
+def test_a_source_without_words_leaves_the_mix_to_the_others(spark):
+    docs = frame(spark, ["one two three", "four five", None, " \n"], sources=["a", "b", "blank", "blank"])
+    rows = {r.doc_id: r for r in mixing.taken_words(docs, (1, 1, 1)).collect()}
+    assert len(rows) == 4 and sum(r.taken for r in rows.values()) == 5
+    assert [(rows[i].target, rows[i].taken) for i in (2, 3)] == [(0, 0)] * 2
+    assert {r.source for r in mixing.mixed_texts(docs, (1, 1, 1)).collect()} == {"a", "b"}
+
+
 def test_fingerprints_follow_edits(spark, odd_texts):
     rows = {r.doc_id: r for r in order_fingerprint.compare_with_edited(frame(spark, odd_texts)).collect()}
     order = sorted(range(len(odd_texts)), reverse=True)
