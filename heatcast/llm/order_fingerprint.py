@@ -1,10 +1,16 @@
 """Order MinHash fingerprints of whole texts, in DataFrame functions only.
 
-A text's word pairs are numbered by occurrence, so the third "of the" differs from the first.  Numbered pairs are
-spread over ``SIGNATURES`` cells of two halves; the smallest hash of each half is selected, and the two are hashed in
-the order in which they stand in the text.  Two texts agree in a cell when they share the selected pairs and their
+A text's word pairs are numbered by occurrence, so the third "of the" differs from the first.  Each of ``SIGNATURES``
+cells puts the numbered pairs of the whole text in a random order of its own, parts them at random into two halves and
+selects the first pair of each half; when one half is empty, the last pair of the other stands in.  The two are hashed
+in the order in which they stand in the text.  Two texts agree in a cell when they share the selected pairs and their
 order, which becomes rarer with the edit distance between them; their likeness is the share of cells that agree.
 
+A pair's rank in a cell is the round in which it comes there, then a hash.  A pair comes to one cell a round and to all
+in ``SIGNATURES`` rounds.  Rounds that can't change a selection any more are left out: a text of up to 52 words has
+them all, a longer one as many as give each half ``HALF_PAIRS`` pairs on average, so that fewer than one text in a
+billion has a half that a later round would fill.
+
 Null and empty texts have the empty fingerprint, are like each other (1) and unlike all others (0).  Repeated rows
 get equal results.  Extra columns are never read.
 """
@@ -19,6 +25,8 @@ from heatcast.llm.stored import stored
 SIGNATURES = 64
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 PLACE_BITS = 24
+ROUND_BITS = 6
+HALF_PAIRS = 26
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,19 +35,28 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     ``texts`` has the keys and text.  Rows of one key must have equal texts.
     """
     words = F.split("text", WORD_GAP)
+    rounds = F.least(F.lit(SIGNATURES), F.ceil(F.lit(2 * SIGNATURES * HALF_PAIRS) / F.size("_words"))).cast("int")
     pairs = (texts.select(*keys, F.monotonically_increasing_id().alias("_row"), words.alias("_words"))
-             .select(*keys, "_row", F.posexplode(F.arrays_zip("_words", F.expr("slice(_words, 2, size(_words))").alias("_next"))))
-             .select(*keys, "_row", "pos", F.xxhash64("col._words", "col._next").alias("_pair")))
+             .select(*keys, "_row", rounds.alias("_rounds"),
+                     F.posexplode(F.arrays_zip("_words", F.expr("slice(_words, 2, size(_words))").alias("_next"))))
+             .select(*keys, "_row", "_rounds", "pos", F.xxhash64("col._words", "col._next").alias("_pair")))
     occurrence = F.row_number().over(Window.partitionBy(*keys, "_row", "_pair").orderBy("pos"))
-    value = F.xxhash64("_pair", occurrence)
-    cell = F.pmod("_value", F.lit(2 * SIGNATURES))
-    # The hash's upper bits decide, its lower ones hold the place in the text.
-    packed = F.shiftleft(F.shiftrightunsigned("_value", PLACE_BITS), PLACE_BITS).bitwiseOR(
-        F.col("pos").cast("long").bitwiseAND((1 << PLACE_BITS) - 1))
-    halves = (pairs.withColumn("_value", value).select(*keys, (cell % SIGNATURES).cast("int").alias("_cell"),
-                                                       (cell >= SIGNATURES).alias("_second"), packed.alias("_packed"))
-              .groupBy(*keys, "_cell").agg(F.min(F.expr("if(_second, null, _packed)")).alias("a"),
-                                           F.min(F.expr("if(_second, _packed, null)")).alias("b")))
+    dealt = (pairs.withColumn("_value", F.xxhash64("_pair", occurrence))
+             .select(*keys, "pos", "_value", F.explode(F.sequence(F.lit(0), F.col("_rounds") - 1)).alias("_round"))
+             .withColumn("_hash", F.when(F.col("_round") == 0, F.col("_value")).otherwise(F.xxhash64("_value", "_round"))))
+    # An odd step leads through all cells.
+    step = F.shiftrightunsigned("_value", 32).bitwiseAND(SIGNATURES - 1).bitwiseOR(F.lit(1))
+    cell = (F.col("_value").bitwiseAND(SIGNATURES - 1) + F.col("_round") * step).bitwiseAND(SIGNATURES - 1)
+    # The round decides, then the hash; the lowest bits hold the place in the text.
+    packed = (F.shiftleft(F.col("_round").cast("long"), 63 - ROUND_BITS)
+              + F.shiftleft(F.shiftright("_hash", 1 + ROUND_BITS + PLACE_BITS), PLACE_BITS)
+              + F.col("pos").cast("long").bitwiseAND((1 << PLACE_BITS) - 1))
+    halves = (dealt.select(*keys, cell.cast("int").alias("_cell"), (F.col("_hash").bitwiseAND(SIGNATURES) != 0).alias("_second"),
+                           packed.alias("_packed"))
+              .groupBy(*keys, "_cell").agg(F.min(F.expr("if(_second, null, _packed)")).alias("_a"),
+                                           F.min(F.expr("if(_second, _packed, null)")).alias("_b"),
+                                           F.max("_packed").alias("_last"))
+              .select(*keys, "_cell", F.coalesce("_a", "_last").alias("a"), F.coalesce("_b", "_last").alias("b")))
     place = lambda c: F.col(c).bitwiseAND((1 << PLACE_BITS) - 1)
     kept = lambda c: F.shiftrightunsigned(c, PLACE_BITS)
     ordered = F.when(place("a") <= place("b"), F.xxhash64(kept("a"), kept("b"))).otherwise(F.xxhash64(kept("b"), kept("a")))

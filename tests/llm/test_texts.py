@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from heatcast.llm import (bpe, hidden_markov, language, mixing, near_duplicates, order_fingerprint, repeated_passages,
                           toxicity)
@@ -150,6 +151,18 @@ def test_fingerprints_follow_edits(spark, odd_texts):
     assert rows[10].near_edited > 0.15 > rows[10].near_next
 
 
+@pytest.mark.parametrize("words", [20, 40, 70, 1000])
+def test_fingerprints_see_swapped_halves_of_texts_of_any_length(spark, words):
+    texts = []
+    for i in range(20):
+        first, second = prose(100 + i, words // 2), prose(200 + i, words // 2)
+        texts += [f"{first} {second}", f"{second} {first}"]
+    rows = order_fingerprint.fingerprints(frame(spark, texts), ["doc_id"])
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr("y.doc_id = x.doc_id + 1 and x.doc_id % 2 = 0"))
+    found = [r[0] for r in pairs.select(order_fingerprint.likeness(F.col("x.fingerprint"), F.col("y.fingerprint"))).collect()]
+    assert len(found) == 20 and 0.3 < np.mean(found) < 0.6
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     texts = [*odd_texts, *(prose(9, 60 + i) for i in range(12))]
     sets = []
