@@ -4,7 +4,8 @@ A word's vector is the mean of the vectors of its character sequences (and of th
 misspelling or ending shares most of them.  The vectors of ``WINDOW`` neighbouring words are averaged and go into
 a linear softmax; a text scores as its most toxic window, however long it is.  Vectors and softmax are
 trained jointly on a bounded sample of labelled rows (``SAMPLE_ROWS`` toxic ones and twice as many clean
-ones, ``SAMPLE_BYTES`` in all).
+ones, ``SAMPLE_BYTES`` in all, a third of them toxic).  Texts of over ``LONGEST_BYTES`` are scored but not learned from,
+as one of them could take the place of all others.
 
 An empty, blank or null text scores as one without any evidence.  Rows are scored one by one, so repeated rows
 get equal scores, and extra columns are never read.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from heatcast.llm.words import Words, pieces, words_of
 
 SAMPLE_ROWS = 1000
-SAMPLE_BYTES = 5 << 20
+SAMPLE_BYTES = 12 << 20
+LONGEST_BYTES = 1 << 17
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)
 WINDOW = 2
@@ -110,6 +112,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, size: int = 8, ra
     """
     words = words_of(texts)
     bags, starts = word_bags(words), words.starts
+    del words  # its hash sums are as large as all texts eight times over
     owner = np.repeat(np.arange(len(toxic)), np.diff(starts))
     seen, local = common_buckets(bags, owner)
     bags = bags._replace(bucket=local)
@@ -120,7 +123,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, size: int = 8, ra
     steps = [np.zeros_like(vectors), np.zeros_like(softmax), 0.0]
     scales = [np.zeros(len(vectors)), 0.0, 0.0]
     share = 1 / max(len(toxic), 1)
-    for step in range(rounds if len(words.hashes) else 0):
+    for step in range(rounds if len(owner) else 0):
         means, first, end = window_means(bags.means(vectors @ softmax), starts)
         weight = spread
         if step > rounds // 3:
@@ -147,16 +150,28 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, size: int = 8, ra
     return ToxicityModel(margins, float(bias))
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Labelled texts to learn from: (doc_id, toxic, text), repeated rows once.
+
+    Each class gives its first texts by hash, within its share of rows and of bytes.
+    """
+    marks = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).where(F.octet_length("text") <= LONGEST_BYTES)
+    marked = texts.select("doc_id", "hash", F.octet_length("text").alias("size")).join(marks, "doc_id").distinct()
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "hash")
+    share = (2 - F.col("toxic")) / 3
+    # The fixed limit comes first: Spark then drops most rows before it gathers a class.
+    chosen = (marked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * sample_rows)
+              .withColumn("bytes", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .where((F.col("place") <= 3 * sample_rows * share) & (F.col("bytes") <= SAMPLE_BYTES * share)))
+    return (texts.join(F.broadcast(chosen.select("doc_id", "hash", "toxic")), ["doc_id", "hash"])
+            .dropDuplicates(["doc_id", "hash", "toxic"]).select("doc_id", "toxic", "text"))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from documents (doc_id, text) whose ``labels`` row has ``toxic`` 0 or 1."""
-    marked = docs.select("doc_id", "text").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (marked.where("text is not null").select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample_rows * (2 - F.col("toxic"))).select("doc_id", "toxic").distinct())
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
+    rows = training_sample(docs, labels, sample_rows).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    cut = int(np.searchsorted(np.cumsum([len(t or "") for t in rows["text"].to_pylist()]), SAMPLE_BYTES)) + 1
-    rows = rows.slice(0, cut).combine_chunks()
     texts = rows["text"].chunk(0) if rows.num_rows else pa.array([], pa.string())
     return fit(texts, rows["toxic"].to_numpy() == 1)
 

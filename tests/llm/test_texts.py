@@ -85,6 +85,13 @@ def test_toxic_words_are_found_in_unseen_texts(spark, odd_texts):
     assert len(scores) == len(odd_texts) and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_a_very_long_text_takes_no_place_among_the_learned(spark):
+    docs = frame(spark, ["word " * 1_200_000] + [prose(i, 80) + " grumblesnark" * (i % 3 == 0) for i in range(1, 60)])
+    labels = spark.createDataFrame([(i, int(i > 0 and i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    model, without = toxicity.train(docs, labels), toxicity.train(docs.where("doc_id > 0"), labels)
+    assert model.margins.any() and np.array_equal(model.margins, without.margins) and model.bias == without.bias
+
+
 def test_likelihood(spark, odd_texts):
     docs = frame(spark, odd_texts)
     rows = {r.doc_id: r for r in hidden_markov.learn_and_score(spark, docs, docs.where("doc_id != 7")).collect()}
