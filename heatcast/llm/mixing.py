@@ -62,6 +62,11 @@ def running_total(rows: DataFrame, keys: list[str], range_column: str, order: li
             .drop("_within", "_before", *(f"_{k}" for k in [*keys, range_column])))
 
 
+def serving_range(due: Column, finish: Column, row: Column) -> Column:
+    """Range of the finish time; rows with nothing due add to no total and are spread over as many ranges after it."""
+    return F.when(due > 0, F.floor(finish * RANGES)).otherwise(RANGES + 1 + F.pmod(F.xxhash64(row), F.lit(RANGES)))
+
+
 def mix(docs: DataFrame, weights: Sequence[float], most_passes: int = MOST_PASSES) -> DataFrame:
     """Plan of the mix: (row, doc_id, size, source_size, target, pass, finish, taken), one row a document and pass.
 
@@ -79,7 +84,7 @@ def mix(docs: DataFrame, weights: Sequence[float], most_passes: int = MOST_PASSE
     due = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - end + F.col("size")))
     served = (queued.withColumn("finish", F.least(F.lit(1.0), F.try_divide(end, F.col("target")))).withColumn("size_", F.col("size"))
               .withColumn("size", due).where("pass = 0 or size > 0").drop("source", "_source", "served", "shuffled", "part")
-              .withColumn("moment", F.coalesce(F.floor(F.col("finish") * RANGES), F.lit(RANGES))))
+              .withColumn("moment", serving_range(F.col("size"), F.col("finish"), F.col("row"))))
     total = docs.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("budget"))
     timed = running_total(served, [], "moment", ["finish", "row", "pass"], "mixed").join(F.broadcast(total))
     over = F.greatest(F.lit(0), F.col("mixed") - F.col("budget"))

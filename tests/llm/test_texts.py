@@ -146,6 +146,14 @@ def test_a_source_without_words_leaves_the_mix_to_the_others(spark):
     assert {r.source for r in mixing.mixed_texts(docs, (1, 1, 1)).collect()} == {"a", "b"}
 
 
+def test_rows_with_nothing_due_are_spread_after_the_served(spark):
+    place = mixing.serving_range(F.col("id") % 2, F.lit(1.0), F.col("id"))
+    rows = spark.range(2000).select("id", place.alias("place")).collect()
+    assert {r.place for r in rows if r.id % 2} == {mixing.RANGES}
+    idle = Counter(r.place for r in rows if r.id % 2 == 0)
+    assert min(idle) > mixing.RANGES and max(idle.values()) < 10
+
+
 def test_fingerprints_follow_edits(spark, odd_texts):
     rows = {r.doc_id: r for r in order_fingerprint.compare_with_edited(frame(spark, odd_texts)).collect()}
     order = sorted(range(len(odd_texts)), reverse=True)
