@@ -1,10 +1,11 @@
 """Near-duplicate documents through a multi-index Hamming join of b-bit MinHash signatures.
 
 A document's set holds its distinct shingles of consecutive words (A-Z lower-cased; a shorter text is one shingle).
-Its signature has ``CHUNKS * CHUNK`` symbols of 16 bits.  When two signatures differ in fewer than ``2 * CHUNKS``
-symbols, some chunk has at most one difference, so listing each chunk with each of its symbols masked finds every such
-pair.  A pair with a similarity of 0.85 exceeds that distance about once in 50,000, one with exactly 0.8 about once in
-300.  Every link is confirmed on full sets.
+Its signature has ``CHUNKS * CHUNK`` symbols of 16 bits.  Listing each chunk with each of its symbols masked finds every
+pair with at most one difference in some chunk: all that differ in fewer than ``2 * CHUNKS`` symbols, and most others.
+Pairs further apart than six standard deviations from the expected distance are not compared in full.  Both together
+miss a pair with a similarity of 0.85 about once in 5 million, one with exactly 0.8 about once in 350,000.  Every link
+is confirmed on full sets.
 
 Equal sets are merged first.  Each set is then compared with a leader of its buckets.  Sets that share buckets form
 families; within a family, sets that are still in different components are compared block by block, first by size and
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = buckets.join(leaders.drop("last"), "bucket")
     mean = SYMBOLS * (1 - percent / 100)
-    most = min(2 * CHUNKS - 1, int(mean + 4.5 * (mean * percent / 100) ** 0.5))
+    most = int(mean + 6 * (mean * percent / 100) ** 0.5)
     led = stored(shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
     families = stored(components(led).withColumnRenamed("component", "family"))
     known = stored(full_sets(docs, families.join(sets, "node").select("node", "doc_id"), size))

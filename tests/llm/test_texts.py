@@ -9,11 +9,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from heatcast.llm import (bpe, hidden_markov, language, mixing, near_duplicates, order_fingerprint, repeated_passages,
                           toxicity)
+from heatcast.llm.words import words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -196,6 +198,18 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert near_duplicates.keep_one(frame(spark, texts), 3, 85).count() == len(set(label))
 
 
+def test_near_duplicates_with_distant_signatures_are_found(spark):
+    for seed in range(5000):
+        names = [f"w{seed}x{i}" for i in range(100)]
+        texts = [" ".join(names[:90]), " ".join(names[:80] + names[90:])]
+        marks = near_duplicates.signatures(*near_duplicates.shingle_sets(words_of(pa.array(texts)), 1))
+        if (marks[0] != marks[1]).sum() >= 2 * near_duplicates.CHUNKS:
+            break
+    assert (marks[0] != marks[1]).sum() >= 2 * near_duplicates.CHUNKS
+    rows = near_duplicates.near_duplicates(frame(spark, texts), 1, 80).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 @pytest.mark.parametrize("most", [repeated_passages.MOST_CONTEXTS, 1])
 def test_repeated_passages_equal_brute_force(spark, odd_texts, most, monkeypatch):
     monkeypatch.setattr(repeated_passages, "MOST_CONTEXTS", most)
