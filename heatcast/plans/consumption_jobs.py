@@ -8,7 +8,7 @@ from heatcast.operators import consumption as ops
 from heatcast.operators import trends as tr
 from heatcast.schemas import CLEAN_SCHEMA, MODELS_SCHEMA
 from heatcast.session import run_dir
-from heatcast.sinks import replace_table, table_exists, write_csv
+from heatcast.sinks import publish, published, store_of, write_csv
 from heatcast.sources.consumption import read_landed_consumption
 
 
@@ -23,31 +23,31 @@ def models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the export and write it as the consumption table, replacing it."""
-    out_dir = out_dir or run_dir(spark, "consumption_clean")
-    path = f"{out_dir}/consommation"
-    replace_table(clean_rows(spark, data_dir), path)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    """Clean the export and publish it as the consumption table, replacing the former one."""
+    return publish(clean_rows(spark, data_dir), f"{out_dir or store_of(spark, data_dir)}/consommation")
 
 
-def consumption_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and publish the consumption table, then fit and publish the models.
+def publish_consumption(raw: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the cleaned rows of a raw export and the models fitted from them; return both tables.
 
     The models table is replaced only when at least one department has a
     sensitivity fit and at least one has a base-load fit; otherwise the
     previous models stay and are returned (empty if there were none).  The
     fits read the published table back, which also cuts the lineage.
     """
-    out_dir = out_dir or run_dir(spark, "consumption_refresh")
-    clean_path, models_path = f"{out_dir}/consommation", f"{out_dir}/modeles"
-    replace_table(clean_rows(spark, data_dir), clean_path)
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
+    clean = publish(ops.clean_consumption(raw), f"{store}/consommation")
     counts = tr.fit_counts(clean).first()
     if counts["thermosensibility"] > 0 and counts["non_thermosensible"] > 0:
-        replace_table(tr.fit_models(clean), models_path)
-    if table_exists(spark, models_path):
-        return spark.read.schema(MODELS_SCHEMA).parquet(models_path)
-    return spark.createDataFrame([], MODELS_SCHEMA)
+        return clean, publish(tr.fit_models(clean), f"{store}/modeles")
+    return clean, published(raw.sparkSession, f"{store}/modeles", MODELS_SCHEMA)
+
+
+def consumption_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and publish the consumption table, then fit and publish the models.
+
+    An export that cannot be fitted leaves the previous models in place.
+    """
+    return publish_consumption(read_landed_consumption(spark, data_dir), out_dir or store_of(spark, data_dir))[1]
 
 
 def consumption_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,20 +4,21 @@ or written by this package as ``ym=yyyyMM`` folders.
 A file is loaded only if it exists and its header has a ``date`` column;
 rows are dated by the month in the file name, not by their own date field.
 Headers may differ between files, so files are grouped by header and each
-group is read with one CSV scan; only the first line of each file is read to
-learn its header, with several files' first lines read at once.
+group is read with one CSV scan.  One job finds the headers of all files of the
+year, so the number of jobs does not grow with the number of files.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from heatcast.sources.csv_files import by_header, csv_paths, headers
+
 # A file named YYYY-MM-*.csv, or a part file inside a folder so named (as
 # Spark writes a "file").
 NAME_MONTH = r"/(\d{4})-(\d{2})[^/]*\.csv(?:/[^/]+)?$"
@@ -33,13 +34,6 @@ class MonthlyFiles:
     skipped: DataFrame
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the CSV files under ``folder`` (listing only; contents are not read)."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-               .option("recursiveFileLookup", True).load(folder).select("path"))
-    return sorted(r.path for r in listing.collect())
-
-
 def _month_of(path: str) -> tuple[int, int] | None:
     for pattern in (FOLDER_MONTH, NAME_MONTH):
         m = re.search(pattern, path)
@@ -48,11 +42,6 @@ def _month_of(path: str) -> tuple[int, int] | None:
     return None
 
 
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names in the first line of one CSV file."""
-    return tuple(spark.read.option("header", True).csv(path).columns)
-
-
 def scan_monthly_files(spark: SparkSession, folder: str, year: int) -> MonthlyFiles:
     """Load the monthly files of ``year`` found in ``folder``.
 
@@ -62,36 +51,23 @@ def scan_monthly_files(spark: SparkSession, folder: str, year: int) -> MonthlyFi
     ensoleillement, ym.
     """
     by_month: dict[int, list[str]] = {}
-    for path in list_csv_files(spark, folder):
+    for path in csv_paths(spark, folder):
         ym = _month_of(path)
         if ym and ym[0] == year:
             by_month.setdefault(ym[1], []).append(path)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    skipped = []
-    wanted = [p for m in sorted(by_month) for p in by_month[m]]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        headers = dict(zip(wanted, pool.map(lambda path: header_of(spark, path), wanted)))
-    for month in range(1, 13):
-        paths = by_month.get(month)
-        if not paths:
-            skipped.append((year, month, "absent"))
-            continue
-        for path in paths:
-            header = headers[path]
-            if "date" not in header:
-                skipped.append((year, month, "no_date_column"))
-                continue
-            groups.setdefault(header, []).append(path)
+    names = headers(spark, [p for m in sorted(by_month) for p in by_month[m]])
+    skipped = [(year, m, "absent") for m in range(1, 13) if m not in by_month]
+    skipped += [(year, m, "no_date_column") for m, paths in sorted(by_month.items())
+                for p in paths if "date" not in names[p]]
     parts = []
-    for header, paths in groups.items():
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    for raw in by_header(spark, {p: header for p, header in names.items() if "date" in header}):
         name = F.col("_metadata.file_path")
         in_folder = F.regexp_extract(name, FOLDER_MONTH, 1) != ""
         y = F.when(in_folder, F.regexp_extract(name, FOLDER_MONTH, 1)).otherwise(
             F.regexp_extract(name, NAME_MONTH, 1))
         m = F.when(in_folder, F.regexp_extract(name, FOLDER_MONTH, 2)).otherwise(
             F.regexp_extract(name, NAME_MONTH, 2))
-        values = [(F.col(c).try_cast(t) if c in header else F.lit(None).cast(t)).alias(c)
+        values = [(F.col(c).try_cast(t) if c in raw.columns else F.lit(None).cast(t)).alias(c)
                   for c, t in VALUE_TYPES.items()]
         parts.append(raw.select(F.make_date(y.cast("int"), m.cast("int"), F.lit(1)).alias("date"),
                                 *values, F.concat(y, m).alias("ym")))
