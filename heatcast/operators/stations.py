@@ -10,7 +10,7 @@ station; no runner-up is tried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 WEATHER_VARIABLES = "temperature_2m_mean,sunshine_duration"
 TIMEZONE = "Europe/Paris"
@@ -66,3 +66,12 @@ def missing_departments(stations: DataFrame, responses: DataFrame, year: int) ->
     ok = (responses.filter((F.col("annee") == year) & reject_reason().isNull())
           .select("code_insee").distinct())
     return stations.join(ok, "code_insee", "left_anti").select("departement")
+
+
+def missing_by_year(stations: DataFrame, usable: DataFrame, years: Column) -> DataFrame:
+    """(annee, departement) for every year in the array ``years`` in which a department's station has no usable answer.
+
+    ``usable`` has the station and year (code_insee, annee) of every usable answer.
+    """
+    expected = stations.select("departement", "code_insee", F.explode(years).alias("annee"))
+    return expected.join(usable, ["code_insee", "annee"], "left_anti").select("annee", "departement")

@@ -100,15 +100,16 @@ def department_vs_national(weather: DataFrame, department: str, start: tuple[int
     """One department's monthly series beside the mean of all departments' values.
 
     Department values are rounded means per (date, departement); the national
-    figure is the unrounded mean of those values per date.  Both sides come
-    from one aggregation, which Spark computes once and reuses.
+    figure is the unrounded mean of those values per date.  Both sides are
+    taken from the same groups, so the stored weather is read once.
     """
     s = stored_weather(month_window(weather, start, end))
     per_dep = s.groupBy("date", "departement").agg(mean_half_up(metric).alias("valeur"))
-    national = per_dep.groupBy("date").agg(F.avg("valeur").alias("moyenne_nationale"))
-    one = (per_dep.filter(F.col("departement") == department)
-           .select("date", F.col("valeur").alias("valeur_departement")))
-    return one.join(national, "date", "left").select("date", "valeur_departement", "moyenne_nationale")
+    here = F.col("departement") == department
+    return (per_dep.groupBy("date")
+            .agg(F.max(F.when(here, F.col("valeur"))).alias("valeur_departement"),
+                 F.avg("valeur").alias("moyenne_nationale"), F.max(here).alias("present"))
+            .where("present").select("date", "valeur_departement", "moyenne_nationale"))
 
 
 def national_annual_temperature(weather: DataFrame) -> DataFrame:
@@ -149,14 +150,17 @@ def year_comparison(weather: DataFrame, years: list[int]) -> DataFrame:
             .orderBy("annee", "mois"))
 
 
-def weather_map_by_month(weather: DataFrame, departments: DataFrame) -> DataFrame:
+def weather_map_by_month(weather: DataFrame, departments: DataFrame,
+                         measure: str = "temperature_moyenne") -> DataFrame:
     """Monthly department temperature with names and colour bounds over all periods.
 
+    ``measure`` may also be ``ensoleillement_moyen``, for a map of sunshine.
+
     The bounds are one scalar subquery over the monthly values (taken before
     the join): computed once, then read as a constant on every row.
     """
     monthly = weather_by_month_department(weather).select(
-        "annee", "mois", "departement", F.col("temperature_moyenne").alias("valeur"))
+        "annee", "mois", "departement", F.col(measure).alias("valeur"))
     bounds = monthly.agg(F.struct(F.min("valeur").alias("lo"), F.max("valeur").alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     names = departments.select(F.col("code").alias("departement"), "nom")
@@ -209,6 +213,33 @@ def stored_weather_conflicts(weather: DataFrame) -> DataFrame:
                     "temperature_max", "temperature_derniere", "dernier_chargement"))
 
 
+def series_files(values: DataFrame) -> DataFrame:
+    """The text (fichier, ordre, value) of one CSV file per department and measure, its dates ascending.
+
+    ``values`` has one row per departement, indicateur and date; a missing value is an empty field.
+    """
+    text = F.when(F.col("valeur").isNull(), "").otherwise(F.format_string("%.2f", "valeur"))
+    line = F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit(","), text)
+    header = F.concat(F.lit("date,"), "indicateur")
+    files = values.groupBy("departement", "indicateur").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    return files.select(F.concat("departement", F.lit("_"), "indicateur", F.lit(".csv")).alias("fichier"),
+                        F.lit(0).alias("ordre"), F.concat_ws("\n", header, "lines").alias("value"))
+
+
+def repaired_weather(weather: DataFrame) -> DataFrame:
+    """The stored weather with one row per station and month, dated the month's first day.
+
+    All values of a row come from the load that was latest.  Of rows loaded at the same time the one with the larger
+    temperature counts, then the larger sunshine, then the larger department code; a missing value is the smallest.
+    ``ym`` is the month of the date, whatever was stored.  Repairing the result again changes nothing.
+    """
+    latest = F.max(F.struct("loaded_at", "temperature", "ensoleillement",
+                            pad_code("departement").alias("departement")))
+    months = weather.groupBy("code_insee", F.trunc("date", "month").alias("date")).agg(latest.alias("r"))
+    return months.select("date", "r.departement", "code_insee", "r.temperature", "r.ensoleillement",
+                         F.date_format("date", "yyyyMM").alias("ym"), "r.loaded_at")
+
+
 def department_weather_window(weather: DataFrame, department: str, start: tuple[int, int],
                               end: tuple[int, int]) -> DataFrame:
     """One department's stored rows in a month range, in date order."""

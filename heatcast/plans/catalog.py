@@ -140,4 +140,9 @@ JOBS = {
     "payload_reject_stream": (sj.payload_reject_stream, "departement string, reason string, rejets bigint"),
     "weather_payload_stream": (sj.weather_payload_stream, "departement string, code_insee string, date date, "
                                                           "temperature double, ensoleillement double"),
+    "stored_weather_repair": (wj.stored_weather_repair, "date date, departement string, code_insee string, "
+                                                        "temperature double, ensoleillement double, ym string, "
+                                                        "loaded_at timestamp"),
+    "department_series_export": (wj.department_series_export,
+                                 "departement string, indicateur string, date date, valeur double"),
 }

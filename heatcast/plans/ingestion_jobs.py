@@ -22,11 +22,15 @@ def communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict and first reason per attempt; rejected attempts are also written apart."""
-    out_dir = out_dir or run_dir(spark, "payload_validation")
+    """Verdict and first reason per attempt.
+
+    The verdicts are written once, partitioned by ``valid``, and returned from there: the rejected attempts lie apart
+    in ``verdicts/valid=false``, and the answers are read a single time.
+    """
+    path = f"{out_dir or run_dir(spark, 'payload_validation')}/verdicts"
     report = rs.validation_report(responses(spark, data_dir))
-    replace_table(report.filter(~F.col("valid")).drop("valid"), f"{out_dir}/rejets", partition_by=["annee"])
-    return report
+    replace_table(report, path, partition_by=["valid"])
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 def daily_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:

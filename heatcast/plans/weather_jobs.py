@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from heatcast.operators import weather as ops
 from heatcast.operators.consumption import clean_consumption
+from heatcast.operators.geo import feature_collection, weather_properties
+from heatcast.session import run_dir
+from heatcast.sinks import publish, store_of
+from heatcast.sinks.named_files import write_named_files
 from heatcast.sources.consumption import read_landed_consumption
+from heatcast.sources.json_files import read_department_geojson, read_features
 from heatcast.sources.tables import read_table
 
 
@@ -56,9 +61,43 @@ def year_comparison(spark: SparkSession, data_dir: str, years=(2010, 2015, 2020)
     return ops.year_comparison(stored(spark, data_dir), list(years))
 
 
-def weather_map_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly department temperature with names and all-period colour bounds."""
-    return ops.weather_map_by_month(stored(spark, data_dir), read_table(spark, data_dir, "departements"))
+def weather_map_by_month(spark: SparkSession, data_dir: str, measure: str = "temperature_moyenne") -> DataFrame:
+    """Monthly department temperature (or sunshine) with names and all-period colour bounds."""
+    return ops.weather_map_by_month(stored(spark, data_dir), read_table(spark, data_dir, "departements"), measure)
+
+
+def weather_map_geojson(spark: SparkSession, shapes: str, weather: DataFrame, out_dir: str, year: int = 2022,
+                        month: int = 1) -> DataFrame:
+    """Write one month's weather map as ``meteo-<year>-<month>.geojson`` in ``out_dir``; return its features read back.
+
+    ``shapes`` is a GeoJSON file with the department shapes; their geometry is copied unchanged.
+    """
+    monthly = publish(ops.weather_by_month_department(weather), f"{out_dir}/valeurs_mensuelles")
+    features = weather_properties(read_department_geojson(spark, shapes), monthly, year, month)
+    name = f"meteo-{year:04d}-{month:02d}.geojson"
+    write_named_files(feature_collection(features, "code").withColumn("fichier", F.lit(name)), out_dir)
+    return read_features(spark, f"{out_dir}/{name}", features.drop("geometry").schema)
+
+
+def stored_weather_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored weather with one row per station and month, partitioned by the month of its date."""
+    table = f"{out_dir or store_of(spark, data_dir)}/meteo_mensuelle_reparee"
+    return publish(ops.repaired_weather(stored(spark, data_dir)).hint("rebalance", "ym"), table, ["ym"])
+
+
+def department_series_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each department's monthly temperature and sunshine as CSV files in date order; return their lines.
+
+    A file is named by department and measure, such as ``59_temperature_moyenne.csv``.  The roll-up of the stored
+    weather runs once; each department's file is then written by one task.
+    """
+    folder = f"{out_dir or run_dir(spark, 'department_series_export')}/series"
+    values = ops.weather_by_date_department(stored(spark, data_dir)).unpivot(
+        ["departement", "date"], ["temperature_moyenne", "ensoleillement_moyen"], "indicateur", "valeur")
+    write_named_files(ops.series_files(values), folder)
+    lines = spark.read.schema("date date, valeur double").option("header", True).csv(f"{folder}/*.csv")
+    name = [F.regexp_extract("_metadata.file_name", r"^([^_]*)_(.*)\.csv$", part) for part in (1, 2)]
+    return lines.select(name[0].alias("departement"), name[1].alias("indicateur"), "date", "valeur")
 
 
 def weather_with_department_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,14 @@ def test_drilldown_reads_one_department(spark, sf001):
 def test_flagship_reads_its_checkpointed_inputs(spark, sf001):
     final = plan(fj.annual_forecast(spark, sf001)).split("== Initial Plan ==")[0]
     assert "meteo_mensuelle" not in final and "conso_departements" not in final
+
+
+def test_department_beside_national_scans_weather_once(spark, sf001):
+    text = plan(wj.department_vs_national_series(spark, sf001)).split("== Initial Plan ==")[0]
+    assert text.count("FileScan") == 1
+
+
+def test_verdicts_are_read_from_their_own_table(spark, sf001):
+    report = ij.payload_validation(spark, sf001)
+    assert "meteo_reponses" not in plan(report)
+    assert "PartitionFilters: [isnotnull(valid" in plan(report.where("NOT valid"))
