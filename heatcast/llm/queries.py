@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcast.llm import (bpe, hidden_markov, language, mixing, near_duplicates, order_fingerprint,
-                          repeated_passages, toxicity, vector_search)
-from heatcast.session import table_path
+from heatcast.llm import (bpe, fill_in_middle, hidden_markov, language, lexical_search, mixing, near_duplicates,
+                          order_fingerprint, repeated_passages, token_files, toxicity, vector_search)
+from heatcast.session import run_dir, table_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -74,3 +74,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that also start earlier in the corpus."""
     return repeated_passages.repeated_bytes(read(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def middles_filled_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end: form, lengths and digests of the output and the restored text."""
+    turned = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None,
+                        end_id: int = 2) -> DataFrame:
+    """Place, length and checksum of every document in token files written with the vocabulary ``byte_bpe_50k.json``."""
+    vocabulary = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = run_dir(spark, "token-files")
+    token_files.write_tokens(read(spark, data_dir, "documents"), vocabulary, path, end_id)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

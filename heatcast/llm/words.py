@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER_CODES = _BYTE_CODES.copy()
+_LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 2**64)
     powers = np.full(length, _BASE, np.uint64)
@@ -56,6 +56,21 @@ class RangeHash:
         return mix((self._sums[end] - self._sums[start]) * self._inverses[start])
 
 
+class ShortRanges:
+    """Hash of short byte ranges, with A-Z lower-cased; takes no memory for each byte of the buffer."""
+
+    def __init__(self, data: np.ndarray):
+        self._data = data
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        length = end - start
+        sums = np.zeros(len(start), np.uint64)
+        for i in range(int(length.max(initial=0))):
+            more = np.flatnonzero(length > i)
+            sums[more] += _LOWER_CODES[self._data[start[more] + i]] * np.uint64(pow(_BASE, i, 2**64))
+        return mix(sums)
+
+
 class Words(NamedTuple):
     """Words of a run of texts: text i owns words starts[i] to starts[i + 1]; word j is bytes first[j] to end[j]."""
 
@@ -63,7 +78,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     first: np.ndarray
     end: np.ndarray
-    ranges: RangeHash
+    ranges: ShortRanges
 
     @property
     def owner(self) -> np.ndarray:
@@ -72,7 +87,9 @@ class Words(NamedTuple):
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offsets of its texts; a null counts as an empty text."""
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = pc.fill_null(column, b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -96,19 +113,44 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             row = stop
 
 
-def words_of(column: pa.Array) -> Words:
-    """The words of each text of a column."""
+def words_of(column: pa.Array, between: np.ndarray = _IS_SPACE) -> Words:
+    """The words of each text of a column; ``between`` marks the byte values that stand between words.
+
+    The bytes are gone through a piece at a time, so a long text takes memory for its words, not for each byte.
+    """
     data, offsets = text_bytes(column)
-    data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    after = np.concatenate([inside[1:], [False]]) if len(data) else inside
-    first = np.flatnonzero(inside & (~before | edge[:-1]))
-    end = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    ranges = RangeHash(data)
-    return Words(ranges(first, end), np.searchsorted(first, offsets), first, end, ranges)
+    powers, inverses = _powers(PIECE_BYTES + 1)
+    firsts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    hashes, open_word, open_sum = [np.zeros(0, np.uint64)], -1, 0
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at : at + PIECE_BYTES]
+        edge = np.zeros(len(piece) + 1, bool)
+        edge[offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, at + len(piece), side="right")] - at] = True
+        inside = ~between[piece]
+        follows = at + len(piece) < len(data) and not between[data[at + len(piece)]]
+        begins = inside & (edge[:-1] | ~np.concatenate([[open_word >= 0], inside[:-1]]))
+        finishes = inside & (edge[1:] | ~np.concatenate([inside[1:], [follows]]))
+        first, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER_CODES[piece] * powers[: len(piece)])])
+        firsts.append(first + at)
+        ends.append(end + at)
+        if open_word >= 0:
+            stop = end[0] if len(end) else len(piece)
+            open_sum = (open_sum + int(sums[stop]) * pow(_BASE, at - open_word, 2**64)) % 2**64
+            if len(end):
+                hashes.append(mix(np.array([open_sum], np.uint64)))
+                end = end[1:]
+                open_word = -1
+        whole = first[: len(end)]
+        hashes.append(mix((sums[end] - sums[whole]) * inverses[whole]))
+        if len(first) > len(end):
+            open_word = at + int(first[-1])
+            open_sum = int(((sums[-1:] - sums[first[-1:]]) * inverses[first[-1:]])[0])
+    joined = []
+    for parts in (hashes, firsts, ends):
+        joined.append(np.concatenate(parts))
+        parts.clear()
+    return Words(joined[0], np.searchsorted(joined[1], offsets), joined[1], joined[2], ShortRanges(data))
 
 
 def total(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
