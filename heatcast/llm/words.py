@@ -120,8 +120,11 @@ def words_of(column: pa.Array, between: np.ndarray = _IS_SPACE) -> Words:
     """
     data, offsets = text_bytes(column)
     powers, inverses = _powers(PIECE_BYTES + 1)
-    firsts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    hashes, open_word, open_sum = [np.zeros(0, np.uint64)], -1, 0
+    # Room for the most words that the bytes can hold; memory that stays unused is never taken.
+    room = len(data) // 2 + len(column) + 1
+    first, end, hashes = np.empty(room, np.int64), np.empty(room, np.int64), np.empty(room, np.uint64)
+    begun = done = 0
+    open_word, open_sum = -1, 0
     for at in range(0, len(data), PIECE_BYTES):
         piece = data[at : at + PIECE_BYTES]
         edge = np.zeros(len(piece) + 1, bool)
@@ -130,27 +133,26 @@ def words_of(column: pa.Array, between: np.ndarray = _IS_SPACE) -> Words:
         follows = at + len(piece) < len(data) and not between[data[at + len(piece)]]
         begins = inside & (edge[:-1] | ~np.concatenate([[open_word >= 0], inside[:-1]]))
         finishes = inside & (edge[1:] | ~np.concatenate([inside[1:], [follows]]))
-        first, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+        own_first, own_end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER_CODES[piece] * powers[: len(piece)])])
-        firsts.append(first + at)
-        ends.append(end + at)
+        first[begun : begun + len(own_first)] = own_first + at
+        end[done : done + len(own_end)] = own_end + at
+        begun += len(own_first)
         if open_word >= 0:
-            stop = end[0] if len(end) else len(piece)
+            stop = own_end[0] if len(own_end) else len(piece)
             open_sum = (open_sum + int(sums[stop]) * pow(_BASE, at - open_word, 2**64)) % 2**64
-            if len(end):
-                hashes.append(mix(np.array([open_sum], np.uint64)))
-                end = end[1:]
-                open_word = -1
-        whole = first[: len(end)]
-        hashes.append(mix((sums[end] - sums[whole]) * inverses[whole]))
-        if len(first) > len(end):
-            open_word = at + int(first[-1])
-            open_sum = int(((sums[-1:] - sums[first[-1:]]) * inverses[first[-1:]])[0])
-    joined = []
-    for parts in (hashes, firsts, ends):
-        joined.append(np.concatenate(parts))
-        parts.clear()
-    return Words(joined[0], np.searchsorted(joined[1], offsets), joined[1], joined[2], ShortRanges(data))
+            if len(own_end):
+                hashes[done : done + 1] = mix(np.array([open_sum], np.uint64))
+                own_end = own_end[1:]
+                done, open_word = done + 1, -1
+        whole = own_first[: len(own_end)]
+        hashes[done : done + len(whole)] = mix((sums[own_end] - sums[whole]) * inverses[whole])
+        done += len(whole)
+        if len(own_first) > len(own_end):
+            open_word = at + int(own_first[-1])
+            open_sum = int(((sums[-1:] - sums[own_first[-1:]]) * inverses[own_first[-1:]])[0])
+    first = first[:begun]
+    return Words(hashes[:done], np.searchsorted(first, offsets), first, end[:done], ShortRanges(data))
 
 
 def total(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
