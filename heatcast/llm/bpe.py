@@ -29,9 +29,10 @@ from heatcast.llm.words import pieces
 
 CACHED_WORDS = 500_000
 CACHED_PAIRS = 500_000
+LONGEST_REMEMBERED = 100
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -39,7 +40,7 @@ def _byte_letters() -> list[str]:
 
 
 class Remembered(dict):
-    """Results of a function by argument; when ``limit`` are held, it starts afresh."""
+    """Results of a function by argument, but for very long ones; when ``limit`` are held, it starts afresh."""
 
     def __init__(self, function: Callable, limit: int):
         super().__init__()
@@ -47,9 +48,10 @@ class Remembered(dict):
 
     def __missing__(self, key):
         result = self._function(key)
-        if len(self) >= self._limit:
-            self.clear()
-        self[key] = result
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = result
         return result
 
 
@@ -71,7 +73,7 @@ class WordEncoder:
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
 
         # A unit is one byte, or the last byte of a word; tokens are strings of units in merge order.
-        units = _byte_letters()
+        units = byte_letters()
         names = [*units, *(u + end for u in units)]
         place = {name: i for i, name in enumerate(names)}
         self._spelling = [chr(i) for i in range(512)]

@@ -11,12 +11,12 @@ ordered by their ids' checksum.  An empty table gives files without rows.  Extra
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -27,16 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from heatcast.llm.bpe import Remembered, byte_letters
 from heatcast.llm.stored import stored
-from heatcast.llm.words import pieces
+from heatcast.llm.words import pieces, text_bytes
 
 SHARD_TOKENS = 4 << 20
-CACHED_WORDS = 1 << 19
-LONGEST_CACHED = 64
+CACHED_PIECES = 1 << 19
 RANK_BITS = 512
-# White space as Unicode defines it; byte-level vocabularies never join a word to white space that follows it.
+# Byte-level vocabularies split texts after a word before white space, and between Latin letters or digits and ASCII
+# signs other than the apostrophe.  Texts are cut at these places; the library splits the pieces further where it must.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LATIN = r"0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
+_SIGNS = r"!-&(-/:-@\[-`{-~"
+_PIECE = re.compile(f"[{_SPACE}]*(?:[{_LATIN}]++(?=[{_SIGNS}{_SPACE}]|$)|[{_SIGNS}]++(?=[{_LATIN}{_SPACE}]|$)"
+                    f"|[^{_SPACE}]+)|[{_SPACE}]+")
 
 
 class WaveletMatrix:
@@ -51,7 +55,7 @@ class WaveletMatrix:
         """The matrix of some ids, with as many planes as the largest needs."""
         planes, zeros = [], []
         for place in reversed(range(int(ids.max(initial=1)).bit_length())):
-            ones = ((ids >> place) & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << place)) != 0
             planes.append(np.packbits(ones).tobytes())
             zeros.append(len(ids) - int(np.count_nonzero(ones)))
             ids = np.concatenate([ids[~ones], ids[ones]])
@@ -131,7 +135,7 @@ class WaveletMatrix:
 
 
 class Encoder:
-    """Token ids of texts by the ``tokenizers`` library, which sees each common word once."""
+    """Token ids of texts by the ``tokenizers`` library, which sees each common piece of text once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
@@ -141,29 +145,30 @@ class Encoder:
         self._library.no_padding()
         self._kind = "I" if self._library.get_vocab_size() > 1 << 16 else "H"
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
+        spec = json.loads(definition)
+        steps = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or steps.get("type") != "ByteLevel" or steps["add_prefix_space"] or not steps["use_regex"]:
+            raise ValueError("only byte-level vocabularies without a normalizer are supported")
+        self._letters = dict(enumerate(byte_letters()))
+        self._pieces = Remembered(self._encode_piece, CACHED_PIECES)
 
     @property
     def dtype(self) -> np.dtype:
         return np.dtype(self._kind)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch(texts, add_special_tokens=False)
-        return [array(self._kind, x.ids).tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as machine integers of ``dtype``."""
-        words = [[text] if any(s in text for s in self._special) else _WORD.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._words))
-        if len(self._words) + len(new) > CACHED_WORDS:
-            self._words.clear()
-            new = list(set(chain.from_iterable(words)))
-        self._words.update(zip(new, self._encode(new), strict=True))
-        coded = [b"".join(map(self._words.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del self._words[word]
-        return coded
+    def _encode_piece(self, piece: str) -> bytes:
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isalpha() and max(word) < "\u02b0":
+            # The library would not split such a piece, so its model can take it as it is.
+            tokens = self._library.model.tokenize(piece.encode().decode("latin-1").translate(self._letters))
+            return array(self._kind, [token.id for token in tokens]).tobytes()
+        return array(self._kind, self._library.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as machine integers of ``dtype``."""
+        if any(mark in text for mark in self._special):
+            return self._encode_piece(text)
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -172,7 +177,7 @@ def encoder(definition: str) -> Encoder:
 
 
 def encoded(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_tokens and crc32 of its ids (each as four bytes), and the ids; all with the end id."""
+    """Per row of ``docs``: doc_id, n_tokens, the ids with the end id, and their crc32."""
     with open(vocabulary_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -180,11 +185,10 @@ def encoded(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
         coder = encoder(shared.value)
         end = np.array([end_id], coder.dtype).tobytes()
         for batch in pieces(batches):
-            coded = [ids + end for ids in coder.encode([text or "" for text in batch.column("text").to_pylist()])]
-            sums = [crc32(np.frombuffer(ids, coder.dtype).astype("<u4")) for ids in coded]
+            coded = [coder.encode(text or "") + end for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(ids) // coder.dtype.itemsize for ids in coded], pa.int64()),
-                 pa.array(sums, pa.int64()), pa.array(coded, pa.binary())], ["doc_id", "n_tokens", "crc32", "ids"])
+                 pa.array(map(crc32, coded), pa.int64()), pa.array(coded, pa.binary())], ["doc_id", "n_tokens", "crc32", "ids"])
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -205,8 +209,8 @@ def shards(coded: DataFrame) -> DataFrame:
 
         def shard() -> pa.RecordBatch:
             rows = pa.Table.from_batches(waiting)
-            sizes, ids = rows["n_tokens"].to_numpy(), b"".join(rows["ids"].to_pylist())
-            matrix = WaveletMatrix.of(np.frombuffer(ids, f"u{len(ids) // int(sizes.sum())}"))
+            sizes, ids = rows["n_tokens"].to_numpy(), np.concatenate([text_bytes(x.column("ids"))[0] for x in waiting])
+            matrix = WaveletMatrix.of(ids.view(f"u{len(ids) // int(sizes.sum())}"))
             row = {"shard": number, "size": matrix.size, "zeros": matrix.zeros, "planes": matrix.planes,
                    "doc_ids": rows["doc_id"].to_pylist(), "sizes": sizes}
             return pa.RecordBatch.from_pylist([row], schema)
@@ -245,19 +249,22 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = files.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    # Stored first, so that Spark knows its size: one short row a shard, joined without moving the ids where it is small.
+    first = stored(files.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 number, _, sizes, documents = (batch.column(i)[row] for i in range(4))
-                ids = matrix_of(batch, row).ids().astype("<u4").tobytes()
+                ids = matrix_of(batch, row).ids().astype("<u4")
                 ends = np.cumsum(np.concatenate([[0], sizes.values.to_numpy()]))
                 for at in range(0, len(ends) - 1, 1000):
                     own = ends[at : at + 1001]
+                    offsets = pa.py_buffer((4 * (own - own[0])).astype(np.int64))
+                    texts = [None, offsets, pa.py_buffer(ids[own[0] : own[-1]])]
                     yield pa.RecordBatch.from_arrays(
                         [documents.values.slice(at, len(own) - 1), pa.array(np.full(len(own) - 1, number.as_py())),
-                         pa.array(own[:-1]), pa.array([ids[4 * a : 4 * b] for a, b in zip(own[:-1], own[1:])], pa.binary())],
+                         pa.array(own[:-1]), pa.Array.from_buffers(pa.large_binary(), len(own) - 1, texts).cast(pa.binary())],
                         ["doc_id", "shard", "place", "ids"])
 
     rows = files.select(*_SHARD_COLUMNS).mapInArrow(run, f"doc_id {kind}, shard long, place long, ids binary")
