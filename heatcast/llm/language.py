@@ -3,7 +3,11 @@
 Labelled text of each language is indexed in a suffix automaton.  A text is then parsed greedily into
 the longest phrases that occur in that language's sample; the language that needs the fewest phrases per
 symbol wins, the first in code point order on a tie.  Training sees a bounded sample of labelled rows
-(``SAMPLE_ROWS`` texts a language, ``SAMPLE_SYMBOLS`` symbols over all languages); every text is parsed whole.
+(``SAMPLE_ROWS`` texts a language, ``SAMPLE_SYMBOLS`` symbols over all languages), taken from ``STRETCHES`` places
+spread over the whole of each text; every text is parsed whole.
+
+The most frequent letters have symbols of their own.  Every other letter shares one of these by its code point, so that
+scripts with thousands of letters keep most of their differences.
 
 Texts that are null or hold no letter get ``und`` and score 0, as do all texts when nothing is labelled.
 Rows are judged one by one, so repeated rows get equal results, and extra columns are never read.
@@ -26,6 +30,7 @@ from heatcast.llm.words import pieces, text_bytes
 UNDETERMINED = "und"
 SAMPLE_ROWS = 100
 SAMPLE_SYMBOLS = 100_000
+STRETCHES = 4
 ALPHABET = 64
 LANE = 1024
 GAP, RARE = 0, 1
@@ -42,13 +47,15 @@ class LanguageModel(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _letter_codes() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    """Lower-case code point of every letter, 0 for all else."""
+    return np.fromiter((ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x110000)), np.uint32, 0x110000)
 
 
 @lru_cache(maxsize=4)
 def _symbol_codes(letters: str) -> np.ndarray:
-    """Symbol of every code point: a known letter in either case, another letter, or a gap."""
-    codes = np.where(_letter_codes(), RARE, GAP).astype(np.uint8)
+    """Symbol of every code point: a known letter in either case, a symbol shared with others, or a gap."""
+    lower = _letter_codes()
+    codes = np.where(lower > 0, RARE + lower % (ALPHABET - RARE), GAP).astype(np.uint8)
     for i, letter in enumerate(letters):
         for form in {letter, letter.upper(), letter.title()}:
             if len(form) == 1:
@@ -97,11 +104,15 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_rows).select("doc_id", "lang").distinct())
-    share = F.substring("text", 1, 4 * sample_symbols // sample_rows)
-    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", share.alias("text")).collect()
+    length = sample_symbols // sample_rows
+    room = F.greatest(F.lit(0), F.char_length("text") - length)
+    places = F.sequence(F.lit(0), F.lit(STRETCHES - 1))
+    stretches = F.transform(places, lambda i: F.substr("text", F.floor(room * (i + 0.5) / STRETCHES).cast("int") + 1,
+                                                       F.lit(length)))
+    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", stretches.alias("stretches")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows):
-        texts.setdefault(row.lang, []).append(row.text.lower())
+        texts.setdefault(row.lang, []).extend(stretch.lower() for stretch in dict.fromkeys(row.stretches))
     common = Counter(c for own in texts.values() for text in own for c in text if c.isalpha())
     letters = "".join(sorted(c for c, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[: ALPHABET - 2]))
     roots, tables, states = [], [], 0

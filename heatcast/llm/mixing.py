@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatcast.llm.stored import stored
+from heatcast.llm.stored import free_name, stored
 
 WORD_EDGE = "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"
 MOST_PASSES = 3
@@ -111,13 +111,12 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float], most_passes: int = MO
     """
     plan = mix(sized(docs), weights, most_passes).where("taken > 0")
     # Documents of one id and size (repeated rows) are told apart by their number among them on either side.
-    key = F.xxhash64("doc_id", "_size")
-    plan = plan.select(F.col("size").alias("_size"), "doc_id", "row", "pass", F.col("taken").alias("_taken"),
-                       F.col("finish").alias("_finish")).withColumn("_key", key)
-    plan = plan.select("_key", "_taken", "_finish", F.dense_rank().over(Window.partitionBy("_key").orderBy("row")).alias("_place"))
-    texts = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_key", key)
-    texts = texts.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("doc_id")))
-    first_words = F.array_join(F.slice(F.split("text", WORD_EDGE), F.lit(1), F.col("_taken").cast("int")), "")
-    text = F.when(F.col("_taken") < F.col("_size"), first_words).otherwise(F.col("text"))
-    return (texts.join(plan, "_key").where(F.abs(F.col("_copy") - F.col("_place")) == 0)
-            .withColumn("text", text).orderBy("_finish").select(*docs.columns))
+    size, key, copy, place, due, finish = (free_name(docs, x) for x in ("_size", "_key", "_copy", "_place", "_taken", "_finish"))
+    plan = plan.select(F.xxhash64("doc_id", "size").alias(key), "row", F.col("taken").alias(due), F.col("finish").alias(finish))
+    plan = plan.select(key, due, finish, F.dense_rank().over(Window.partitionBy(key).orderBy("row")).alias(place))
+    texts = docs.withColumn(size, word_count(F.col("text"))).withColumn(key, F.xxhash64("doc_id", size))
+    texts = texts.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+    first_words = F.array_join(F.slice(F.split("text", WORD_EDGE), F.lit(1), F.col(due).cast("int")), "")
+    text = F.when(F.col(due) < F.col(size), first_words).otherwise(F.col("text"))
+    return (texts.join(plan, key).where(F.abs(F.col(copy) - F.col(place)) == 0)
+            .withColumn("text", text).orderBy(finish).select(*docs.columns))

@@ -3,9 +3,9 @@
 A document's set holds its distinct shingles of consecutive words (A-Z lower-cased; a shorter text is one shingle).
 Its signature has ``CHUNKS * CHUNK`` symbols of 16 bits.  Listing each chunk with each of its symbols masked finds every
 pair with at most one difference in some chunk: all that differ in fewer than ``2 * CHUNKS`` symbols, and most others.
-Pairs further apart than six standard deviations from the expected distance are not compared in full.  Both together
-miss a pair with a similarity of 0.85 about once in 5 million, one with exactly 0.8 about once in 350,000.  Every link
-is confirmed on full sets.
+Pairs further apart than six standard deviations from the expected distance are not compared in full: that is more than
+29 symbols at a similarity of 0.85 and 34 at 0.8, so every pair that is compared differs in fewer than ``2 * CHUNKS``.
+Every link is confirmed on full sets.
 
 Equal sets are merged first.  Each set is then compared with a leader of its buckets.  Sets that share buckets form
 families; within a family, sets that are still in different components are compared block by block, first by size and
@@ -28,7 +28,7 @@ from heatcast.llm.components import components
 from heatcast.llm.stored import stored
 from heatcast.llm.words import Words, mix, pieces, words_of
 
-CHUNKS, CHUNK = 12, 6
+CHUNKS, CHUNK = 18, 4
 SYMBOLS = CHUNKS * CHUNK
 FAMILY_BLOCK = 250
 _RANDOM = np.random.default_rng(11)

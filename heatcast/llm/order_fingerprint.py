@@ -27,6 +27,7 @@ WORD_GAP = "[\\x20\\x09-\\x0D]+"
 PLACE_BITS = 24
 ROUND_BITS = 6
 HALF_PAIRS = 26
+PART_BYTES = 4 << 20
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -102,8 +103,10 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     key = F.xxhash64("id", "hash")
     links = stored(next_documents(texts).withColumn("key", key).withColumn("next_key", F.xxhash64("next_id", "next_hash")))
-    # Both uses of the texts read the same two columns, so one shuffle of them serves both.
-    texts = texts.select(key.alias("key"), "text")
+    # Both uses of the texts read the same two columns, so one shuffle of them serves both.  Its parts are small: the
+    # numbered pairs of a text take many times its size, and are sorted in memory.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.select(key.alias("key"), "text").repartition(1 + size // PART_BYTES, "key")
     cut = F.floor(F.col("n") / 3).cast("int")
     before = links.select(F.col("next_key").alias("key"), F.col("key").alias("taker"), cut.alias("cut"))
     parts = (texts.join(before, "key").groupBy("taker")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatcast.llm.stored import stored
+from heatcast.llm.stored import free_name, stored
 from heatcast.llm.words import RangeHash, pieces, text_bytes
 
 LENGTH = 100
@@ -242,8 +242,8 @@ def covered(runs: list[dict] | None, size: int) -> tuple[np.ndarray, int]:
 
 def _with_runs(docs: DataFrame) -> DataFrame:
     runs = repeated_runs(docs.select("doc_id", "text").where("doc_id is not null"))
-    runs = runs.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_runs"))
-    return docs.join(runs, "doc_id", "left").select(*docs.columns, "_runs")
+    runs = runs.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("begin", "end")).alias(name := free_name(docs, "_runs")))
+    return docs.join(runs, "doc_id", "left").select(*docs.columns, name)
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -253,7 +253,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches):
             data, offsets = text_bytes(batch.column("text"))
             rows = []
-            for i, runs in enumerate(batch.column("_runs").to_pylist()):
+            for i, runs in enumerate(batch.columns[-1].to_pylist()):
                 own = data[offsets[i] : offsets[i + 1]]
                 gone, spans = covered(runs, len(own))
                 rows.append((len(own), int(gone.sum()), spans, hashlib.sha256(own[~gone].tobytes()).hexdigest()))
@@ -276,7 +276,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             data, offsets = text_bytes(batch.column(at))
             texts = batch.column(at).to_pylist()
             keep = np.ones(len(texts), bool)
-            for i, runs in enumerate(batch.column("_runs").to_pylist()):
+            for i, runs in enumerate(batch.columns[-1].to_pylist()):
                 if runs:
                     own = data[offsets[i] : offsets[i + 1]]
                     gone, _ = covered(runs, len(own))

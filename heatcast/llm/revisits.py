@@ -10,7 +10,7 @@ much of the archive is spread over its hours.
 
 Records without URL, time or type stay out.  A revisit without an earlier response is ``missing``; one whose validators
 differ, or that shares none with the response, is ``changed``; neither gets a body.  A response at the same moment does
-not count as earlier.  Of responses at one moment the one with the largest id counts.  Repeated revisits are resolved
+not count as earlier.  Of responses at one moment the one with the largest id counts.  A response that stands twice counts once; repeated revisits are resolved
 one by one.  Extra columns are never read.
 """
 
@@ -71,7 +71,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                 .join(carried, ["site", "hour"], "left")
                 .select("record_id", "url", "fetched_at", "headers", F.coalesce("inside", "carried")["record_id"].alias("response_id")))
     responses = (records.where("record_type = 'response'")
-                 .select(F.col("record_id").alias("response_id"), lower_names(F.col("headers")).alias("old"), "body"))
+                 .select(F.col("record_id").alias("response_id"), lower_names(F.col("headers")).alias("old"), "body")
+                 .groupBy("response_id").agg(F.first("old").alias("old"), F.first("body").alias("body")))
     agree = F.coalesce(validators_agree(F.col("old"), F.col("headers")), F.lit(False))
     outcome = F.when(F.col("response_id").isNull(), "missing").when(agree, "resolved").otherwise("changed")
     return (revisits.join(responses, "response_id", "left").withColumn("outcome", outcome)

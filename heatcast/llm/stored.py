@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from heatcast.session import run_dir
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows``, computed once, written as Parquet to a new folder on shared storage and read back.
 

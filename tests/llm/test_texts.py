@@ -51,6 +51,28 @@ def test_languages(spark, odd_texts):
     assert {r.lang_pred for r in language.detect_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_common_notice_does_not_hide_the_language(spark):
+    # Two made-up languages, and two in scripts with hundreds of letters, few of them common, whose texts all begin alike.
+    notice = prose(0, 400, "klmno ")
+    large = [[chr(0x4E00 + 2 * i + odd) for i in range(900) for _ in range(900 // (i + 1))] for odd in (0, 1)]
+    letters = ["abcdef", "uvwxyz", *large]
+    langs = [f"l{i % 4}" for i in range(80)]
+    texts = [f"{notice} {prose(i, 300, letters[i % 4])}" for i in range(60)]
+    texts += [prose(i, 60, letters[i % 4]) for i in range(60, 80)]
+    docs = frame(spark, texts, langs)
+    model = language.train(docs.where("doc_id < 60"))
+    found = {r.doc_id: r.lang_pred for r in language.detect_languages(docs.where("doc_id >= 60"), model).collect()}
+    assert found == {i: langs[i] for i in range(60, 80)}
+
+
+def test_columns_named_like_those_in_use_come_through(spark):
+    names = ["_runs", "_size", "_key", "_taken", "_finish", "_place", "_copy", "_own"]
+    docs = frame(spark, [prose(i % 3, 60) for i in range(6)]).select("*", *[F.lit(i).alias(c) for i, c in enumerate(names)])
+    for kept in (mixing.mixed_texts(docs, (1,)), repeated_passages.without_repeats(docs)):
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select(*names).collect()} == {tuple(range(len(names)))}
+
+
 def test_phrases_are_the_longest_that_occur():
     symbols = [2, 3, 2, 4, 2, 3, 3]
     moves = language.suffix_automaton(symbols)
@@ -203,9 +225,11 @@ def test_near_duplicates_with_distant_signatures_are_found(spark):
         names = [f"w{seed}x{i}" for i in range(100)]
         texts = [" ".join(names[:90]), " ".join(names[:80] + names[90:])]
         marks = near_duplicates.signatures(*near_duplicates.shingle_sets(words_of(pa.array(texts)), 1))
-        if (marks[0] != marks[1]).sum() >= 2 * near_duplicates.CHUNKS:
+        if (marks[0] != marks[1]).sum() >= 24:
             break
-    assert (marks[0] != marks[1]).sum() >= 2 * near_duplicates.CHUNKS
+    assert (marks[0] != marks[1]).sum() >= 24
+    # Every pair close enough to be compared in full shares a bucket: 6 deviations at a similarity of 0.8 are 34 symbols.
+    assert 2 * near_duplicates.CHUNKS > near_duplicates.SYMBOLS * 0.2 + 6 * (near_duplicates.SYMBOLS * 0.16) ** 0.5
     rows = near_duplicates.near_duplicates(frame(spark, texts), 1, 80).collect()
     assert {r.component_id for r in rows} == {0}
 

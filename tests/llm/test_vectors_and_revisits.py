@@ -43,5 +43,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
     got = {r.record_id: (r.outcome, r.response_id, r.body) for r in resolve_revisits(df).collect()}
     assert got == {3: ("resolved", 1, "old"), 4: ("resolved", 2, "new"), 5: ("changed", 2, None), 6: ("missing", None, None),
                    8: ("changed", 2, None)}
+    twice = resolve_revisits(df.union(df.where("record_type = 'response'"))).collect()
+    assert sorted(r.record_id for r in twice) == sorted(got)
     headers = resolve_revisits(df).where("record_id = 3").first().headers
     assert headers == {"etag": 'W/"a"', "age": "2", "content-type": "text/html"}
