@@ -120,12 +120,17 @@ def near_signatures(pairs: DataFrame, sets: DataFrame, most: int) -> DataFrame:
 def links_across(placed: DataFrame, sets: DataFrame, known: DataFrame, most: int, percent: int) -> DataFrame:
     """Components (a, b) that a link within their family joins; ``known`` has the full sets.
 
-    ``placed`` has family, node and component.  A family of any size is cut into blocks that meet two at a time.
+    ``placed`` has family, node and component.  A family of any size is cut into blocks that meet two at a time.  The sets
+    of its largest component, which in a group of copies are nearly all, only meet those outside of it.
     """
-    families = (placed.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"), F.min("component").alias("low"),
-                                             F.max("component").alias("high")).where("low < high").select("family", "blocks"))
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sizes = placed.groupBy("family", "component").agg(F.count("*").alias("size"))
+    families = (sizes.groupBy("family").agg(F.max_by("component", "size").alias("core"), F.max("size").alias("inside"),
+                                            F.sum("size").alias("size"), F.count("*").alias("parts")).where("parts > 1")
+                .select("family", "core", F.ceil(F.col("inside") / FAMILY_BLOCK).alias("inner"),
+                        F.ceil((F.col("size") - F.col("inside")) / FAMILY_BLOCK).alias("outer")))
+    in_core, spread = F.col("component") == F.col("core"), F.xxhash64("node")
+    block = F.when(in_core, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer"))
+    other = F.explode(F.sequence(F.when(in_core, F.col("inner")).otherwise(F.lit(0)), F.col("inner") + F.col("outer") - 1))
     met = (placed.join(families, "family").withColumn("block", block).withColumn("other", other)
            .join(sets.select("node", "signature"), "node").join(known, "node")
            .groupBy("family", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
