@@ -4,8 +4,9 @@ The tree is fitted on at most ``SAMPLE_ROWS`` vectors and indexes every vector.
 which a priority queue of nodes reaches them.  How many leaves it opens is calibrated: up to ``CALIBRATION_QUERIES``
 queries are also answered exactly, and the search widens until it would have found ``RECALL`` of those answers.
 
-Leaves are cut into blocks of bounded size, so a leaf may hold any share of the rows.  Of equal vectors only the
-smallest ids can be among the nearest, so only those are searched.  Distances are Euclidean, in double
+Neighbouring leaves are stored together in shelves of bounded size, and a query travels once to each shelf with the
+leaves it opens there.  A leaf that exceeds a shelf is cut into blocks, so it may hold any share of the rows.  Of equal
+vectors only the smallest ids can be among the nearest, so only those are searched.  Distances are Euclidean, in double
 precision, on the original vectors; ties go to the smaller id.
 
 Vectors that are null, empty, zero, or hold null or non-finite components take no part, nor do rows without an id or of
@@ -31,7 +32,8 @@ CALIBRATION_QUERIES = 100
 RECALL = 0.97
 BRANCHES = 8
 LEAF_SAMPLE = 40
-BLOCK = 512
+SHELF_VALUES = 1 << 20
+ASKED = 1024
 
 
 class Tree(NamedTuple):
@@ -121,11 +123,42 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (length[0].n if length else 0))
 
 
-def in_blocks(rows: DataFrame, entry: Column, name: str) -> DataFrame:
-    """Rows of a leaf packed into lists of about ``BLOCK``."""
-    counts = rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    return (rows.join(counts, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-            .groupBy("leaf", "block").agg(F.collect_list(entry).alias(name)).drop("block"))
+def in_blocks(rows: DataFrame, entry: Column, size: int, name: str) -> DataFrame:
+    """Rows of a shelf packed into lists of about ``size``."""
+    counts = rows.groupBy("shelf").agg(F.ceil(F.count("*") / size).alias("blocks"))
+    return (rows.join(counts, "shelf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+            .groupBy("shelf", "block").agg(F.collect_list(entry).alias(name)).drop("block"))
+
+
+def shelves_of(searched: DataFrame, nodes: int, size: int) -> np.ndarray:
+    """Shelf of each leaf: runs of neighbouring leaves with about ``size`` vectors together."""
+    counts = np.zeros(nodes, np.int64)
+    for row in searched.groupBy("leaf").count().collect():
+        counts[row.leaf] = row["count"]
+    return (np.cumsum(counts) - counts) // size
+
+
+def compared(asked: pa.Scalar, held: pa.Scalar, nodes: int, k: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each query's id and vector checksum, and ids and distances of its k nearest in the leaves it opens.
+
+    Products of matrices, whose rounding is far below the margin left, tell which vectors can be among the nearest.
+    Distances come from the vectors themselves.
+    """
+    ids, leaf, points = (held.values.field("vec_id").to_numpy(), held.values.field("leaf").to_numpy(),
+                         _matrix(held.values.field("embedding")))
+    own, queries, leaves = (asked.values.field("vec_id").to_numpy(), _matrix(asked.values.field("embedding")),
+                            asked.values.field("leaves"))
+    lengths = (points**2).sum(axis=1)
+    for i, query in enumerate(queries):
+        opened = np.zeros(nodes, bool)
+        opened[leaves[i].values.to_numpy()] = True
+        rows = np.flatnonzero(opened[leaf] & (ids != own[i]))
+        if len(rows) > k:
+            rough = lengths[rows] - 2 * (points @ query)[rows]
+            margin = 1e-10 * (lengths[rows].max() + query @ query)
+            rows = rows[~(rough > np.partition(rough, k - 1)[k - 1] + margin)]
+        order, distance = closest(query, own[i], ids[rows], points[rows], k)
+        yield own[i], zlib.crc32(query.tobytes()), ids[rows][order], distance
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RECALL) -> DataFrame:
@@ -154,29 +187,39 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
     queries = rows.where(is_query)
     most = leaves_needed(searched, queries, tree, k, recall)
 
+    nodes = len(tree.children)
+    size = max(1, SHELF_VALUES // tree.centres.shape[1])
+    shelves = spark.sparkContext.broadcast(shelves_of(searched, nodes, size))
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("shelf", pa.array(shelves.value[batch.column("leaf").to_numpy()]))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = [best_bins(q, shared.value, most) for q in _matrix(batch.column("embedding"))]
-                again = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(again)).columns, pa.array(np.concatenate(found))],
-                                                 [*batch.schema.names, "leaf"])
+            for row, query in enumerate(_matrix(batch.column("embedding")) if batch.num_rows else ()):
+                leaves = np.array(best_bins(query, shared.value, most))
+                at = shelves.value[leaves]
+                order = np.argsort(at, kind="stable")
+                shelf, starts = np.unique(at[order], return_index=True)
+                opened = pa.ListArray.from_arrays(np.append(starts, len(at)).astype(np.int32), pa.array(leaves[order]))
+                again = batch.take(pa.array(np.full(len(shelf), row)))
+                yield pa.RecordBatch.from_arrays([*again.columns, opened, pa.array(shelf)], [*again.schema.names, "leaves", "shelf"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                asked, held = batch.column("asked")[row].values, batch.column("held")[row].values
-                ids, points = held.field("vec_id").to_numpy(), _matrix(held.field("embedding"))
-                for own, query in zip(asked.field("vec_id").to_numpy(), _matrix(asked.field("embedding")), strict=True):
-                    order, distance = closest(query, own, ids, points, k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(order), own)), pa.array(np.full(len(order), zlib.crc32(query.tobytes()))),
-                         pa.array(ids[order]), pa.array(distance)], ["query_id", "vector", "vec_id", "score"])
-
-    entry = F.struct("vec_id", "embedding")
-    asked = in_blocks(queries.mapInArrow(route, f"vec_id long, embedding {kind}, leaf long"), entry, "asked")
-    found = (asked.join(in_blocks(searched, entry, "held"), "leaf").select("asked", "held")
-             .mapInArrow(compare, "query_id long, vector long, vec_id long, score double"))
+            for asked, held in zip(batch.column("asked"), batch.column("held"), strict=True):
+                own, vector, ids, distance = zip(*compared(asked, held, nodes, k), strict=True)
+                counts = [len(x) for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own, counts)), pa.array(np.repeat(vector, counts)), pa.array(np.concatenate(ids)),
+                     pa.array(np.concatenate(distance))], ["query_id", "vector", "vec_id", "score"])
+
+    asked = in_blocks(queries.mapInArrow(route, f"vec_id long, embedding {kind}, leaves array<long>, shelf long"),
+                      F.struct("vec_id", "embedding", "leaves"), ASKED, "asked")
+    held = in_blocks(searched.mapInArrow(shelve, f"vec_id long, embedding {kind}, leaf long, shelf long"),
+                     F.struct("vec_id", "embedding", "leaf"), size, "held")
+    found = asked.join(held, "shelf").select("asked", "held").mapInArrow(compare, "query_id long, vector long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
