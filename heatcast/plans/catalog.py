@@ -145,4 +145,14 @@ JOBS = {
                                                         "loaded_at timestamp"),
     "department_series_export": (wj.department_series_export,
                                  "departement string, indicateur string, date date, valeur double"),
+    "weather_effect_by_year": (fj.weather_effect_by_year,
+                               "code_departement string, annee int, conso_meteo_reelle_MWh double, "
+                               "conso_meteo_normale_MWh double, effet_meteo_MWh double"),
+    "normals_by_period": (fj.normals_by_period, "departement string, mois int, normale_periode double, "
+                                                "normale_totale double, nb_annees bigint, effet_MWh bigint"),
+    "degree_day_check": (fj.degree_day_check, "departement string, annee int, dju_mensuel double, "
+                                              "dju_quotidien double, dju_publie double, ecart_MWh bigint"),
+    "heating_threshold_calibration": (fj.heating_threshold_calibration,
+                                      "code_departement string, nb_lignes bigint, seuil_actuel double, "
+                                      "seuil_estime double, erreur_actuelle_MWh double, erreur_estimee_MWh double"),
 }

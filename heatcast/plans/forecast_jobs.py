@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from heatcast.functions.codes import is_department
 from heatcast.operators import forecast as fc
+from heatcast.operators import model_checks as mc
 from heatcast.operators import trends as tr
 from heatcast.operators.consumption import mean_base_load
+from heatcast.operators.stations import select_stations
 from heatcast.plans.consumption_jobs import clean_rows, models as fit_models
 from heatcast.session import ensure_checkpoint_dir, run_dir
 from heatcast.sinks import replace_table
@@ -139,6 +141,32 @@ def department_drilldown(spark: SparkSession, data_dir: str, department: str = "
     return fc.drilldown_long(fc.monthly_estimate(models, normals, thresholds, year, offset), department)
 
 
+def weather_effect_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's weather moved consumption from that of a normal year."""
+    return mc.weather_effect_by_year(fit_models(spark, data_dir), read_table(spark, data_dir, "meteo_mensuelle"),
+                                     read_table(spark, data_dir, "seuils_chauffage"))
+
+
+def normals_by_period(spark: SparkSession, data_dir: str, first: int = 2013, last: int = 2022,
+                      year: int = 2026) -> DataFrame:
+    """Normal temperatures over a span of years beside those of all years, and the heating between them."""
+    return mc.normals_by_period(fit_models(spark, data_dir), read_table(spark, data_dir, "meteo_mensuelle"),
+                                read_table(spark, data_dir, "seuils_chauffage"), first, last, year)
+
+
+def degree_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree-days from monthly means, from daily temperatures and as published, per department and year."""
+    return mc.degree_day_check(read_table(spark, data_dir, "meteo_reponses"),
+                               select_stations(read_table(spark, data_dir, "communes")), fit_models(spark, data_dir),
+                               clean_rows(spark, data_dir), read_table(spark, data_dir, "seuils_chauffage"))
+
+
+def heating_threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heating threshold that fits each department's observed heating best, beside the one in use."""
+    return mc.heating_threshold_calibration(clean_rows(spark, data_dir), read_table(spark, data_dir, "meteo_mensuelle"),
+                                            read_table(spark, data_dir, "seuils_chauffage"))
+
+
 def entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship with its gap report written to a fresh run folder."""
     return annual_forecast(spark, data_dir)
