@@ -29,20 +29,27 @@ ROUND_BITS = 6
 HALF_PAIRS = 26
 
 
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
+def fingerprints(texts: DataFrame, keys: list[str], digest: str | None = None) -> DataFrame:
     """Fingerprint of each key as (keys, fingerprint): 8 hexadecimal digits for each cell, dots for an empty one.
 
-    ``texts`` has the keys and text.  Rows of one key must have equal texts.
+    ``texts`` has the keys and text.  Rows of one key must have equal texts.  ``digest`` names a column of 64
+    hexadecimal digits, or null, that comes back beside the fingerprint; only the first pair of a text carries it.
     """
     words = F.split("text", WORD_GAP)
     rounds = F.least(F.lit(SIGNATURES), F.ceil(F.lit(2 * SIGNATURES * HALF_PAIRS) / F.size("_words"))).cast("int")
-    pairs = (texts.select(*keys, F.monotonically_increasing_id().alias("_row"), words.alias("_words"))
-             .select(*keys, "_row", rounds.alias("_rounds"),
+    notes = [digest] if digest else []
+    # Four numbers fit a hash aggregation, a string doesn't.
+    numbers = [f"_digest_{i}" for i in range(4)] if digest else []
+    quarters = [F.conv(F.substring(digest, 16 * i + 1, 16), 16, -10).cast("long") for i in range(len(numbers))]
+    largest = [F.max(c).alias(c) for c in numbers]
+    pairs = (texts.select(*keys, *notes, F.monotonically_increasing_id().alias("_row"), words.alias("_words"))
+             .select(*keys, *notes, "_row", rounds.alias("_rounds"),
                      F.posexplode(F.arrays_zip("_words", F.expr("slice(_words, 2, size(_words))").alias("_next"))))
-             .select(*keys, "_row", "_rounds", "pos", F.xxhash64("col._words", "col._next").alias("_pair")))
+             .select(*keys, "_row", "_rounds", "pos", F.xxhash64("col._words", "col._next").alias("_pair"),
+                     *(F.when(F.col("pos") == 0, F.col(c)).alias(c) for c in notes)))
     occurrence = F.row_number().over(Window.partitionBy(*keys, "_row", "_pair").orderBy("pos"))
     dealt = (pairs.withColumn("_value", F.xxhash64("_pair", occurrence))
-             .select(*keys, "pos", "_value", F.explode(F.sequence(F.lit(0), F.col("_rounds") - 1)).alias("_round"))
+             .select(*keys, *notes, "pos", "_value", F.explode(F.sequence(F.lit(0), F.col("_rounds") - 1)).alias("_round"))
              .withColumn("_hash", F.when(F.col("_round") == 0, F.col("_value")).otherwise(F.xxhash64("_value", "_round"))))
     # An odd step leads through all cells.
     step = F.shiftrightunsigned("_value", 32).bitwiseAND(SIGNATURES - 1).bitwiseOR(F.lit(1))
@@ -52,18 +59,20 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
               + F.shiftleft(F.shiftright("_hash", 1 + ROUND_BITS + PLACE_BITS), PLACE_BITS)
               + F.col("pos").cast("long").bitwiseAND((1 << PLACE_BITS) - 1))
     halves = (dealt.select(*keys, cell.cast("int").alias("_cell"), (F.col("_hash").bitwiseAND(SIGNATURES) != 0).alias("_second"),
-                           packed.alias("_packed"))
+                           packed.alias("_packed"),
+                           *(F.when(F.col("_round") == 0, value).alias(c) for c, value in zip(numbers, quarters, strict=True)))
               .groupBy(*keys, "_cell").agg(F.min(F.expr("if(_second, null, _packed)")).alias("_a"),
                                            F.min(F.expr("if(_second, _packed, null)")).alias("_b"),
-                                           F.max("_packed").alias("_last"))
-              .select(*keys, "_cell", F.coalesce("_a", "_last").alias("a"), F.coalesce("_b", "_last").alias("b")))
+                                           F.max("_packed").alias("_last"), *largest)
+              .select(*keys, *numbers, "_cell", F.coalesce("_a", "_last").alias("a"), F.coalesce("_b", "_last").alias("b")))
     place = lambda c: F.col(c).bitwiseAND((1 << PLACE_BITS) - 1)
     kept = lambda c: F.shiftrightunsigned(c, PLACE_BITS)
     ordered = F.when(place("a") <= place("b"), F.xxhash64(kept("a"), kept("b"))).otherwise(F.xxhash64(kept("b"), kept("a")))
     digits = F.lpad(F.lower(F.hex(F.shiftrightunsigned(ordered, 32))), 8, "0")
-    cells = halves.select(*keys, F.struct("_cell", digits.alias("digits")).alias("_one")).groupBy(*keys)
+    cells = halves.select(*keys, *numbers, F.struct("_cell", digits.alias("digits")).alias("_one")).groupBy(*keys)
     found = F.map_from_entries(F.collect_list("_one"))
-    return cells.agg(found.alias("_found")).select(*keys, F.expr(
+    whole = [F.lower(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in numbers))).alias(c) for c in notes]
+    return cells.agg(found.alias("_found"), *largest).select(*keys, *whole, F.expr(
         f"array_join(transform(sequence(0, {SIGNATURES - 1}), i -> coalesce(_found[i], '........')), '')").alias("fingerprint"))
 
 
@@ -111,15 +120,20 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     length = F.char_length("text")
     edited = F.concat(F.left("text", length - F.floor(length / 3).cast("int")), F.col("tail"))
     both = texts.join(parts, "key").withColumn("edited", edited)
-    rows = stored(both.select("key", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")))
     forms = both.select("key", F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"),
                                                  F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("form"))
-    prints = fingerprints(forms.select("key", "form.is_edited", "form.text").where("text != ''"), ["key", "is_edited"])
+    # The digest of the edited text travels with its words, so that texts are joined only once.
+    forms = (forms.select("key", "form.is_edited", "form.text").where("text != ''")
+             .withColumn("sha256", F.when(F.col("is_edited"), F.sha2("text", 256))))
+    prints = fingerprints(forms, ["key", "is_edited"], "sha256")
     prints = stored(prints.groupBy("key").agg(F.max(F.expr("if(is_edited, null, fingerprint)")).alias("fingerprint"),
-                                              F.max(F.expr("if(is_edited, fingerprint, null)")).alias("edited_fingerprint")))
+                                              F.max(F.expr("if(is_edited, fingerprint, null)")).alias("edited_fingerprint"),
+                                              F.max("sha256").alias("sha256")))
     following = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
+    sha256 = F.coalesce("sha256", F.sha2(F.lit(""), 256))
     own, other, after = (F.coalesce(c, F.lit("")) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
-    return (rows.join(links.select("key", "id", "next_key"), "key").join(prints, "key", "left").join(following, "next_key", "left")
-            .select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", own.alias("fingerprint"),
+    return (texts.select("key").join(links, "key").join(prints, "key", "left").join(following, "next_key", "left")
+            .select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_chars"), sha256.alias("edited_sha256"),
+                    own.alias("fingerprint"),
                     other.alias("edited_fingerprint"), likeness(own, other).alias("near_edited"),
                     likeness(own, after).alias("near_next")))
